@@ -307,3 +307,50 @@ def warehouse_load(spark: SparkSession, folder: str, output_root: str | None = N
 
     root = output_root or work_folder(spark, "warehouse")
     return load_warehouse(warehouse_tables(spark, folder), root, spark)
+
+
+# Reference SQL (DuckDB) for the shaping jobs, over the raw tables as views.
+
+def _sas(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE DATE '1960-01-01' + CAST(floor({c}) AS INTEGER) END)"
+
+
+def _nan(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+FACT_IMMIGRATION_SQL = f"""
+SELECT {_nan('cicid')} AS cic_id, {_sas('arrdate')} AS arrive_date, {_nan('i94res')} AS origin_country_code,
+       i94port AS airport_code, i94addr AS state_code, {_sas('depdate')} AS departure_date,
+       {_nan('i94mode')} AS mode, {_nan('i94visa')} AS visa, visatype AS visa_type, occup AS occupation,
+       gender, airline, fltno AS airline_flight_number, {_nan('biryear')} AS date_of_birth_year,
+       {_nan('admnum')} AS admission_id_number
+FROM arrivals
+"""
+
+_DATE_ATTRIBUTES = """
+SELECT d AS arrival_date, strftime(d, '%G-%V-%u') AS arrival_iso_date,
+       CAST(quarter(d) AS INTEGER) AS arrival_season, strftime(d, '%Y%m%d') AS arrival_sas_date,
+       CAST(day(d) AS INTEGER) AS arrival_day, CAST(month(d) AS INTEGER) AS arrival_month,
+       CAST(year(d) AS INTEGER) AS arrival_year
+"""
+
+DIM_ARRIVAL_DATE_SQL = (
+    _DATE_ATTRIBUTES
+    + f"FROM (SELECT DISTINCT {_sas('arrdate')} AS d FROM arrivals) WHERE d IS NOT NULL"
+)
+
+DIM_ARRIVAL_DATE_FACT_GRAIN_SQL = _DATE_ATTRIBUTES + f"FROM (SELECT {_sas('arrdate')} AS d FROM arrivals)"
+
+DIM_AIRPORTS_SQL = """
+SELECT iata_code AS airport_code, name AS airport_name, type AS airport_type, local_code, coordinates
+FROM airport_codes
+"""
+
+DIM_DEMOGRAPHICS_SQL = f"""
+SELECT State_Code AS state_code, City AS city, CAST({_nan('Male_Population')} AS FLOAT) AS male_population,
+       CAST({_nan('Female_Population')} AS FLOAT) AS female_population, Total_Population AS total_population,
+       CAST({_nan('Median_Age')} AS FLOAT) AS median_age, CAST({_nan('Number_of_Veterans')} AS FLOAT) AS number_of_veterans,
+       CAST({_nan('Average_Household_Size')} AS FLOAT) AS average_household_size, Count AS total_count
+FROM city_demographics
+"""
