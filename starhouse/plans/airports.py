@@ -127,9 +127,12 @@ def nearest_points(
             F.min(F.struct("distance_km", *point_keys)).alias("b")
         )
         # Lower bound on the distance to any point outside the rings searched.
-        span = math.radians(k * cell_deg)
+        span = math.radians(min(k * cell_deg, 180.0))
         lat_bound = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sin(span / 2)))
-        if wraps:
+        searched_all = wraps and k * cell_deg >= 180
+        if searched_all:
+            bound = F.lit(float("inf"))
+        elif wraps:
             bound = F.lit(lat_bound)
         else:
             lat_hi = F.least(F.abs(F.col("qlat")) + (k + 1) * cell_deg, F.lit(90.0))
@@ -140,7 +143,7 @@ def nearest_points(
         judged = best.select("qid", "b", (F.col("b.distance_km") < bound).alias("done")).checkpoint()
         done = judged.filter("done").select("qid", "b.*")
         results.append(done)
-        if wraps and k * cell_deg >= 180:
+        if searched_all:
             break
         pending = pending.join(judged.filter("done").select("qid"), "qid", "left_anti").checkpoint()
         if pending.isEmpty():
