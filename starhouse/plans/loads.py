@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.plans.records import current_arrivals
+from starhouse.operators.latest import latest_per_key
+from starhouse.plans.records import current_arrivals, version_order
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starhouse.plans.warehouse import FACT_COLUMNS, FACT_SCHEMA, build_fact
+from starhouse.operators.shape import conform_schema
+from starhouse.plans.warehouse import FACT_COLUMNS, FACT_SCHEMA, build_fact, fact_columns
 from starhouse.sources.raw import read_raw
 from starhouse.sources.workspace import work_folder
 
@@ -48,8 +50,13 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, order: int) -
     same = reduce(lambda x, y: x & y, [F.col(f"b.{c}").eqNullSafe(F.col(f"p.{c}")) for c in FACT_COLUMNS])
     status = F.when(is_new, "inserted").when(same, "unchanged").otherwise("updated")
     judged = joined.select(*[F.col(f"b.{c}").alias(c) for c in FACT_COLUMNS], status.alias("_status"))
+    # The counts are observed while the changed rows are written: one pass over the batch.
+    seen = Observation(f"merge_batch_{order}")
+    observed = judged.observe(
+        seen, *[F.count_if(F.col("_status") == s).alias(s) for s in ("inserted", "updated", "unchanged")]
+    )
     (
-        judged.filter(F.col("_status") != "unchanged")
+        observed.filter(F.col("_status") != "unchanged")
         .drop("_status")
         .withColumn("batch_order", F.lit(order))
         .write.mode("overwrite")
@@ -57,10 +64,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, order: int) -
         .partitionBy("batch_order")
         .parquet(store)
     )
-    row = judged.groupBy().agg(
-        *[F.count_if(F.col("_status") == s).alias(s) for s in ("inserted", "updated", "unchanged")]
-    ).first()
-    return row.asDict()
+    return dict(seen.get)
 
 
 def batch_versions(arrivals: DataFrame) -> DataFrame:
@@ -78,16 +82,24 @@ def fact_monthly_merge(spark: SparkSession, folder: str, output_root: str | None
     store = f"{root.rstrip('/')}/fact_changes"
     a = read_raw(spark, folder, "arrivals")
     month = F.nanvl("i94mon", F.lit(None).cast("double")).cast("int")
-    a = a.withColumn("_batch", month)
+    # One pass stages every batch's versions, partitioned by month; each merge then reads
+    # only its own partition instead of scanning all arrivals again.
+    staged_path = f"{root.rstrip('/')}/batch_versions"
+    versions = latest_per_key(a.withColumn("_batch", month), ["_batch", "cicid"], version_order())
+    staged_schema = StructType(FACT_SCHEMA.fields + [StructField("batch_month", IntegerType(), True)])
+    conform_schema(
+        versions.select(*fact_columns(versions), F.col("_batch").alias("batch_month")), staged_schema
+    ).write.mode("overwrite").partitionBy("batch_month").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     months = sorted(
-        (r["_batch"] for r in a.select("_batch").distinct().collect()),
+        (r["batch_month"] for r in staged.select("batch_month").distinct().collect()),
         key=lambda m: (m is None, m if m is not None else 0),
     )
     create_store(spark, store)
     results, rows = [], 0
     for order, m in enumerate(months):
-        cond = F.col("_batch").isNull() if m is None else F.col("_batch") == m
-        counts = merge_batch(spark, store, batch_versions(a.filter(cond).drop("_batch")), order)
+        cond = F.col("batch_month").isNull() if m is None else F.col("batch_month") == m
+        counts = merge_batch(spark, store, staged.filter(cond).drop("batch_month"), order)
         rows += counts["inserted"]
         results.append((m, counts["inserted"], counts["updated"], counts["unchanged"], rows))
     return spark.createDataFrame(
