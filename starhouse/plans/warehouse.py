@@ -354,3 +354,66 @@ SELECT State_Code AS state_code, City AS city, CAST({_nan('Male_Population')} AS
        CAST({_nan('Average_Household_Size')} AS FLOAT) AS average_household_size, Count AS total_count
 FROM city_demographics
 """
+
+
+# Loading from the raw files: comma CSV for arrivals, temperatures and airports, a
+# semicolon file for demographics, and SAS label text. Columns are bound by header name
+# and typed by these schemas; a file may carry more columns, in any order.
+
+def _raw_schema(doubles: tuple, ints: tuple, names: list[str]) -> StructType:
+    def kind(n):
+        return DoubleType() if n in doubles else IntegerType() if n in ints else StringType()
+
+    return StructType([StructField(n, kind(n), True) for n in names])
+
+
+ARRIVALS_CSV_SCHEMA = _raw_schema(
+    ("cicid", "i94yr", "i94mon", "i94cit", "i94res", "arrdate", "i94mode", "depdate", "i94bir",
+     "i94visa", "count", "biryear", "admnum"),
+    (),
+    ["cicid", "i94yr", "i94mon", "i94cit", "i94res", "i94port", "arrdate", "i94mode", "i94addr",
+     "depdate", "i94bir", "i94visa", "count", "dtadfile", "visapost", "occup", "entdepa", "entdepd",
+     "entdepu", "matflag", "biryear", "dtaddto", "gender", "insnum", "airline", "admnum", "fltno",
+     "visatype"],
+)
+TEMPERATURES_CSV_SCHEMA = _raw_schema(
+    ("AverageTemperature", "AverageTemperatureUncertainty"), (),
+    ["dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country", "Latitude", "Longitude"],
+)
+DEMOGRAPHICS_CSV_SCHEMA = _raw_schema(
+    ("Median_Age", "Male_Population", "Female_Population", "Number_of_Veterans", "Foreign_born",
+     "Average_Household_Size"),
+    ("Total_Population", "Count"),
+    ["City", "State", "Median_Age", "Male_Population", "Female_Population", "Total_Population",
+     "Number_of_Veterans", "Foreign_born", "Average_Household_Size", "State_Code", "Race", "Count"],
+)
+AIRPORTS_CSV_SCHEMA = _raw_schema(
+    ("elevation_ft",), (),
+    ["ident", "type", "name", "elevation_ft", "continent", "iso_country", "iso_region", "municipality",
+     "gps_code", "iata_code", "local_code", "coordinates"],
+)
+
+
+def load_from_files(
+    spark: SparkSession,
+    arrivals_csv: str,
+    temperatures_csv: str,
+    demographics_csv: str,
+    airports_csv: str,
+    label_files: str,
+    root: str,
+    demographics_sep: str = ";",
+) -> DataFrame:
+    """Read the raw files, build the five tables, write and register them, return the
+    manifest. Empty fields are missing; no other text is treated as missing, so a real
+    code such as the continent ``NA`` survives."""
+    from starhouse.sources.files import csv_scan, text_scan
+
+    tables = build_tables(
+        csv_scan(spark, arrivals_csv, ARRIVALS_CSV_SCHEMA),
+        csv_scan(spark, temperatures_csv, TEMPERATURES_CSV_SCHEMA),
+        csv_scan(spark, demographics_csv, DEMOGRAPHICS_CSV_SCHEMA, sep=demographics_sep),
+        csv_scan(spark, airports_csv, AIRPORTS_CSV_SCHEMA),
+        text_scan(spark, label_files),
+    )
+    return load_warehouse(tables, root, spark)

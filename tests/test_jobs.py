@@ -338,3 +338,26 @@ def test_temperature_summary_and_misses(spark, sf001):
     t = read_raw(spark, sf001, "city_temperatures").toPandas()
     want = t[~t.Country.str.lower().isin(names)].Country.str.lower().value_counts()
     assert dict(zip(misses.country, misses.rows)) == want.to_dict()
+
+
+def test_load_from_raw_files_matches_parquet_load(spark, sf001, scratch):
+    """Files -> warehouse -> Parquet, then the quality report, as a user of raw files runs it."""
+    import os
+
+    files = f"{scratch}/files"
+    for name, sep in [("arrivals", ","), ("city_temperatures", ","), ("city_demographics", ";"), ("airport_codes", ",")]:
+        (read_raw(spark, sf001, name).coalesce(1).write.option("header", True).option("sep", sep)
+         .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(f"{files}/{name}"))
+    os.makedirs(f"{files}/labels")
+    for r in read_raw(spark, sf001, "label_files").collect():
+        with open(f"{files}/labels/{os.path.basename(r.file_name)}", "w") as f:
+            f.write(r.content)
+    got = {r.table_name: r.row_count for r in warehouse.load_from_files(
+        spark, f"{files}/arrivals", f"{files}/city_temperatures", f"{files}/city_demographics",
+        f"{files}/airport_codes", f"{files}/labels/*.sas", f"{scratch}/from_files").collect()}
+    want = {r.table_name: r.row_count for r in warehouse.warehouse_load(spark, sf001, f"{scratch}/from_parquet").collect()}
+    assert got == want
+    fact_csv = spark.read.parquet(f"{scratch}/from_files/fact_immigration_table")
+    fact_pq = spark.read.parquet(f"{scratch}/from_parquet/fact_immigration_table")
+    assert fact_csv.exceptAll(fact_pq).isEmpty() and fact_pq.exceptAll(fact_csv).isEmpty()
