@@ -119,6 +119,8 @@ def test_text_scan_reads_whole_files(spark, scratch):
 
 
 def test_csv_scan(spark, scratch):
+    # A made-up file: an unnamed first column, doubled quotes around a comma, an NA token
+    # and a flight number with leading zeros.
     path = f"{scratch}/in.csv"
     with open(path, "w") as f:
         f.write(',k,name,cont,flt\n0,20566.0,"The ""Big"", Field",NA,00011\n1,,"",EU,LAND\n')
