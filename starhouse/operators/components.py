@@ -10,7 +10,7 @@ adaptive execution splits such a skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -41,19 +41,23 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(selves))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _fingerprint(e: DataFrame) -> Row:
+    """Equal for equal edge lists: their count and two sums of edge hashes."""
+    return e.agg(
+        F.count(F.lit(1)),
+        *[F.sum(F.xxhash64("hi", "lo", F.lit(k)).cast("decimal(20,0)")) for k in (1, 2)],
+    ).first()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)`` where ``component`` is the smallest node of
     the node's component. ``nodes`` has a column ``node``; ``edges`` has ``src`` and
-    ``dst``. Raises if the method has not converged after ``max_rounds`` rounds."""
+    ``dst``. Rounds go on until the edge list no longer changes."""
     e = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        unchanged = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, now = None, _fingerprint(e)
+    while now != before:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, now = now, _fingerprint(e)
     # At convergence every edge joins a node to its component's root.
     roots = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("root"))
     labelled = nodes.select("node").distinct().join(roots, "node", "left").select(
