@@ -118,3 +118,9 @@ def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     for a, b in zip(found.first[:-1], found.first[1:], strict=True):
         own = found.hashes[a:b]
         yield np.unique(ngrams(own, min(size, len(own)))) if len(own) else own
+
+
+def gather(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of several runs one after the other, and where each run begins there."""
+    begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    return np.arange(sizes.sum()) + np.repeat(starts - begins, sizes), begins

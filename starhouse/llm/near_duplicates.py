@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.arrays import chunks, mix, shingle_sets
+from starhouse.llm.arrays import chunks, gather, mix, shingle_sets
 from starhouse.llm.storage import stored
 from starhouse.operators.components import connected_components
 from starhouse.sources.raw import read_raw
@@ -105,12 +105,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _gather(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of several runs one after the other, and where each run begins there."""
-    begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    return np.arange(sizes.sum()) + np.repeat(starts - begins, sizes), begins
-
-
 def verified_links(
     ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray,
     across: bool, bounds: list[int],
@@ -141,7 +135,7 @@ def verified_links(
             continue
         own = shingle[starts[i]:starts[i] + sizes[i]]
         mine[own] = 1
-        at, begins = _gather(starts[left], sizes[left])
+        at, begins = gather(starts[left], sizes[left])
         common = np.add.reduceat(mine[shingle[at]], begins)
         mine[own] = 0
         linked = left[100 * common >= THRESHOLD * (sizes[left] + sizes[i] - common)]
