@@ -11,5 +11,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet and read back: later steps reread files instead of
     computing it again, also after the loss of an executor."""
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
