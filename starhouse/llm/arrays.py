@@ -8,7 +8,7 @@ randomly mapped bytes modulo 2**64, mixed at the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,13 +89,16 @@ class Words:
     hashes: np.ndarray
 
 
-def words(column: pa.Array, lower: bool = True) -> Words:
-    """All words of a column; with ``lower``, hashes take A-Z as a-z."""
+def words(column: pa.Array, lower: bool = True, cuts: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """All words of a column; with ``lower``, hashes take A-Z as a-z. ``cuts`` may name
+    places inside words, before a byte, that divide them further."""
     data, offsets = utf8(column)
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = ~SPACE[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
+    if cuts:
+        edge[cuts(data)] = True
     starts = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
     ends = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
     sums = prefix_sums(data, LOWER_VALUES if lower else BYTE_VALUES)

@@ -12,13 +12,15 @@ no padding is needed at all.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from starhouse.llm.arrays import chunks, gather, utf8, words
 from starhouse.llm.storage import stored
@@ -28,42 +30,114 @@ SEQUENCE = 2048
 END = 1  # id after each document
 LEAST_PIECE = 256  # a source's turn takes as many tokens at least, where it has them
 BUCKET_TOKENS = 4_000_000
-CACHED_WORDS = 2_000_000
-
-_encoders: dict[str, tuple[Tokenizer, dict[int, np.ndarray]]] = {}  # of this Python worker
+KNOWN_UNITS = 4_000_000
+
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+LETTER = np.zeros(256, dtype=bool)
+LETTER[65:91] = LETTER[97:123] = True
+MARK = np.zeros(256, dtype=bool)  # not the apostrophe of contractions, nor what special tokens are written with
+MARK[[ord(c) for c in '0123456789.,;:!?*#$%&"()[]{}/+=-_@~^`']] = True
+
+
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Places between a letter and a mark or digit. The tokenizer always divides a text
+    there, so what stands on either side can be encoded alone."""
+    accented = np.zeros(len(data), dtype=bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    ends = LETTER[data] | accented
+    begins = LETTER[data]
+    begins[:-1] |= accented[1:]
+    mark = MARK[data]
+    return np.flatnonzero((ends[:-1] & mark[1:]) | (mark[:-1] & begins[1:])) + 1
+
+
+class Encoder:
+    """Ids of units of text, each encoded once by this Python worker. Known units are kept
+    in sorted arrays, about 25 bytes each, and forgotten together at ``KNOWN_UNITS``."""
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.as_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys = np.zeros(0, dtype=np.uint64)
+        self.starts = np.zeros(0, dtype=np.int32)
+        self.sizes = np.zeros(0, dtype=np.int32)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text. Words of plain letters need no normalizing or splitting, so
+        they go straight to the tokenizer's model."""
+        out: list[list[int]] = []
+        others = []
+        for i, text in enumerate(texts):
+            word = text.lower()
+            if PLAIN.fullmatch(word):
+                word = word if word.isascii() else self.as_characters.pre_tokenize_str(word)[0][0]
+                out.append([x.id for x in self.tokenizer.model.tokenize(word)])
+            else:
+                out.append([])
+                others.append(i)
+        encoded = self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        for i, x in zip(others, encoded, strict=True):
+            out[i] = x.ids
+        return out
+
+    def look_up(self, keys: np.ndarray, text: Callable[[int], str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` each of the sorted ``keys`` has its ids, and how many."""
+        if len(self.keys) + len(keys) > KNOWN_UNITS:
+            self.forget()
+        place = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), dtype=bool)
+        inside = place < len(self.keys)
+        known[inside] = self.keys[place[inside]] == keys[inside]
+        new = np.flatnonzero(~known)
+        if len(new):
+            encoded = self.encode([text(i) for i in new.tolist()])
+            sizes = np.array([len(x) for x in encoded], dtype=np.int32)
+            starts = (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
+            self.keys = np.insert(self.keys, place[new], keys[new])
+            self.starts = np.insert(self.starts, place[new], starts)
+            self.sizes = np.insert(self.sizes, place[new], sizes)
+            place = np.searchsorted(self.keys, keys)
+        return self.starts[place], self.sizes[place]
+
+
+_encoders: dict[str, Encoder] = {}  # of this Python worker
 
 
 def _tokenize(path: str, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Ids of each text. The tokenizer drops white space, so a text's ids are those of its
-    words one after the other, and each distinct word is encoded once per worker."""
+    words one after the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if path not in _encoders:
-            _encoders[path] = Tokenizer.from_file(path), {}
-        tokenizer, known = _encoders[path]
+            _encoders[path] = Encoder(path)
+        encoder = _encoders[path]
         for batch in chunks(batches, "text"):
             data, _ = utf8(batch.column("text"))
-            found = words(batch.column("text"), lower=False)
-            distinct, first, word = np.unique(found.hashes, return_index=True, return_inverse=True)
-            keys = distinct.tolist()
-            new = [i for i, key in enumerate(keys) if key not in known]
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(range(len(keys)))
-            texts = [data[found.starts[first[i]]:found.ends[first[i]]].tobytes().decode() for i in new]
-            for i, encoded in zip(new, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                known[keys[i]] = np.array(encoded.ids, dtype=kind)
-            ids = [known[key] for key in keys] + [np.array([END], dtype=kind)]
-            sizes = np.array([len(x) for x in ids])
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            order = np.insert(word, found.first[1:], len(keys))  # the end id after each text
+            special = b"<|" in data.tobytes()  # special tokens depend on case, so nothing is shared
+            if special:
+                encoder.forget()
+                found = words(batch.column("text"), lower=False)
+            else:
+                found = words(batch.column("text"), cuts=safe_cuts)
+            distinct, first, unit = np.unique(found.hashes, return_index=True, return_inverse=True)
+            a, b = found.starts[first], found.ends[first]
+            starts, sizes = encoder.look_up(distinct, lambda i, a=a, b=b: data[a[i]:b[i]].tobytes().decode())
+            starts, sizes = np.append(starts, len(encoder.ids)), np.append(sizes, 1)
+            order = np.insert(unit, found.first[1:], len(distinct))  # the end id after each text
             at, _ = gather(starts[order], sizes[order])
             edges = np.concatenate([[0], np.cumsum(sizes[order])])[found.first + np.arange(len(found.first))]
-            flat = np.concatenate(ids)[at]
+            flat = np.append(encoder.ids, np.uint32(END))[at].astype(kind)
+            if special:
+                encoder.forget()
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "source": batch.column("source"),
-                "doc_tokens": pa.array(np.diff(edges)),
+                "doc_tokens": pa.array(np.diff(edges).astype(np.int64)),
                 "ids": pa.Array.from_buffers(pa.binary(), batch.num_rows, [
                     None, pa.py_buffer((edges * flat.itemsize).astype(np.int32)), pa.py_buffer(flat),
                 ]),
