@@ -139,11 +139,11 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     counts = text_statistics(documents).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     )
+    words, letters = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     measured = stored(
         counts.withColumns({
-            "length": F.log("n_words"), "word_length": 4 * F.log(F.col("word_chars") / F.col("n_words")),
-            "symbols": F.log1p(20 * F.col("n_symbols") / F.col("word_chars")),
-            "variety": F.log(F.col("n_distinct")) - 0.8 * F.log("n_words"),
+            "length": F.log(words), "word_length": 4 * F.log(letters / words), "symbols": F.log1p(20 * F.col("n_symbols") / letters),
+            "variety": F.log(F.greatest("n_distinct", F.lit(1))) - 0.8 * F.log(words),
         }),
         "quality",
     )
