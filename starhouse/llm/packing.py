@@ -30,7 +30,7 @@ SEQUENCE = 2048
 END = 1  # id after each document
 LEAST_PIECE = 256  # a source's turn takes as many tokens at least, where it has them
 BUCKET_TOKENS = 4_000_000
-KNOWN_UNITS = 4_000_000
+KNOWN_UNITS = 2_000_000
 
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
 LETTER = np.zeros(256, dtype=bool)
@@ -116,7 +116,7 @@ def _tokenize(path: str, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iter
         if path not in _encoders:
             _encoders[path] = Encoder(path)
         encoder = _encoders[path]
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", 4 << 20):
             data, _ = utf8(batch.column("text"))
             special = b"<|" in data.tobytes()  # special tokens depend on case, so nothing is shared
             if special:
