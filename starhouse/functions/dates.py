@@ -9,17 +9,21 @@ from starhouse.functions.codes import nan_to_null
 
 # Day 0 of the SAS calendar.
 SAS_EPOCH = "1960-01-01"
+# Days 0001-01-01 and 9999-12-31 of that calendar.
+FIRST_SAS_DAY, LAST_SAS_DAY = -715_509, 2_936_549
 
 
 def sas_date(days: Column | str) -> Column:
     """Days since 1960-01-01 (a double, possibly fractional) to a date.
 
     The day is ``floor(days)``, so -0.5 is 1959-12-31. NULL and NaN give NULL: NaN is turned
-    into NULL before ``floor``, which would otherwise map it to day 0.
+    into NULL before ``floor``, which would otherwise map it to day 0. So do day numbers
+    beyond the year 9999 or before the year 1.
     """
     d = F.col(days) if isinstance(days, str) else days
-    whole = F.floor(nan_to_null(d)).cast("int")
-    return F.date_add(F.lit(SAS_EPOCH).cast("date"), whole)
+    whole = F.floor(nan_to_null(d))
+    known = F.when(whole.between(FIRST_SAS_DAY, LAST_SAS_DAY), whole).cast("int")
+    return F.date_add(F.lit(SAS_EPOCH).cast("date"), known)
 
 
 def iso_week_year(d: Column) -> Column:

@@ -21,11 +21,6 @@ def check_missing(df: DataFrame) -> DataFrame:
     return df.select([is_missing(_ref(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-def check_types(df: DataFrame) -> DataFrame:
-    """Every column as text: the form in which a type check reads values."""
-    return df.select([_ref(c).cast("string").alias(c) for c in df.columns])
-
-
 def check_references(fact: DataFrame, dim: DataFrame, fk: Column, pk: str) -> DataFrame:
     """Fact rows whose key is NULL or equals no key of the dimension.
 

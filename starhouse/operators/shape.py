@@ -32,8 +32,3 @@ def conform_schema(df: DataFrame, schema: StructType, lenient: bool = False) ->
             c = F.nanvl(c, F.lit(None).cast(field.dataType))
         cols.append(c.alias(field.name))
     return df.select(cols)
-
-
-def tag_rows(df: DataFrame, table: str, column: str = "table_name") -> DataFrame:
-    """Append a constant column naming the table the rows came from."""
-    return df.withColumn(column, F.lit(table))

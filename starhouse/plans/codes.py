@@ -10,7 +10,7 @@ from starhouse.functions import is_missing, sas_date, whole_number_text
 from starhouse.plans import labels as L
 from starhouse.plans.records import current_arrivals
 from starhouse.plans.warehouse import (
-    FACT_COLUMNS,
+    FACT_SOURCES, FACT_COLUMNS,
     build_airports,
     build_arrival_dates,
     build_country_temperature,
@@ -51,8 +51,8 @@ def decode(fact: DataFrame, latest: DataFrame) -> DataFrame:
         .join(F.broadcast(modes), f["_mode"] == modes["mode_code"], "left")
         .join(F.broadcast(visas), f["_visa"] == visas["visa_code"], "left")
         .join(F.broadcast(states), f["state_code"] == states["state_code"], "left")
-        # At most one catch-all label: a left join keeps every row when the list lacks one.
-        .join(F.broadcast(other_state.limit(1)), F.lit(True), "left")
+        # One catch-all label at most: a left join keeps every row when the list lacks one.
+        .join(F.broadcast(other_state), F.lit(True), "left")
     )
     return out.select(
         *[f[c] for c in fact.columns],
@@ -75,7 +75,7 @@ def decode_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrivals_by_mode_and_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current records per travel mode label and intended state label."""
-    fact = build_fact(current_arrivals(read_raw(spark, folder, "arrivals")))
+    fact = build_fact(current_arrivals(read_raw(spark, folder, "arrivals"), FACT_SOURCES))
     return (
         decode(fact, L.latest_labels(spark, folder))
         .groupBy("mode_name", "state_name")
@@ -215,7 +215,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def stay_lengths(arrivals: DataFrame) -> DataFrame:
     """Current records with both dates and a stay of 0 days or more: ``stay`` in days."""
-    fact = build_fact(current_arrivals(arrivals))
+    fact = build_fact(current_arrivals(arrivals, FACT_SOURCES))
     stay = F.datediff("departure_date", "arrive_date")
     return fact.select("cic_id", "visa", "visa_type", stay.alias("stay")).filter(F.col("stay") >= 0)
 

@@ -12,7 +12,7 @@ from starhouse.plans.records import current_arrivals, version_order
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starhouse.operators.shape import conform_schema
-from starhouse.plans.warehouse import FACT_COLUMNS, FACT_SCHEMA, build_fact, fact_columns
+from starhouse.plans.warehouse import FACT_SOURCES, FACT_COLUMNS, FACT_SCHEMA, build_fact, fact_columns
 from starhouse.sources.raw import read_raw
 from starhouse.sources.workspace import work_folder
 
@@ -69,7 +69,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, order: int) -
 
 def batch_versions(arrivals: DataFrame) -> DataFrame:
     """One fact row per record id within a batch: its current version."""
-    return build_fact(current_arrivals(arrivals))
+    return build_fact(current_arrivals(arrivals, FACT_SOURCES))
 
 
 def fact_monthly_merge(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

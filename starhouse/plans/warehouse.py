@@ -6,6 +6,8 @@ the bottom read the raw tables from a folder. Raw columns are always bound by na
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -394,6 +396,12 @@ AIRPORTS_CSV_SCHEMA = _raw_schema(
 )
 
 
+def plain_names(df: DataFrame) -> DataFrame:
+    """Columns named as the tables have them: ``State Code`` and ``Foreign-born`` become
+    ``State_Code`` and ``Foreign_born``."""
+    return df.toDF(*[re.sub(r"[^A-Za-z0-9]+", "_", c.strip()) for c in df.columns])
+
+
 def load_from_files(
     spark: SparkSession,
     arrivals_csv: str,
@@ -412,8 +420,8 @@ def load_from_files(
     tables = build_tables(
         csv_scan(spark, arrivals_csv, ARRIVALS_CSV_SCHEMA),
         csv_scan(spark, temperatures_csv, TEMPERATURES_CSV_SCHEMA),
-        csv_scan(spark, demographics_csv, DEMOGRAPHICS_CSV_SCHEMA, sep=demographics_sep),
-        csv_scan(spark, airports_csv, AIRPORTS_CSV_SCHEMA),
+        conform_schema(plain_names(csv_scan(spark, demographics_csv, sep=demographics_sep)), DEMOGRAPHICS_CSV_SCHEMA),
+        csv_scan(spark, airports_csv, AIRPORTS_CSV_SCHEMA, multiline=True),
         text_scan(spark, label_files),
     )
     return load_warehouse(tables, root, spark)

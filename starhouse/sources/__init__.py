@@ -2,7 +2,6 @@
 
 from starhouse.sources.files import (
     csv_scan,
-    delimited_scan,
     parquet_sink,
     register_views,
     table_scan,
@@ -14,7 +13,6 @@ from starhouse.sources.workspace import work_folder
 __all__ = [
     "RAW_TABLES",
     "csv_scan",
-    "delimited_scan",
     "parquet_sink",
     "read_raw",
     "register_views",

@@ -2,31 +2,27 @@
 
 Jobs that write (warehouse loads, merges, exports, stream sinks) take an output root as a
 parameter. When a job is started without one, it writes under the session's shared
-checkpoint folder (``spark.checkpoint.dir``), the one place every executor can reach. A
-session without that setting gets a fresh private folder only when it runs in local mode;
-a cluster session must name a shared folder.
+checkpoint folder (``spark.checkpoint.dir``), or else under its warehouse folder: places
+that every executor can reach.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local sessions when missing."""
+    """The session's shared checkpoint folder, set up when missing."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="starhouse-")
-    sc.setCheckpointDir(root)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -199,3 +199,17 @@ def test_quality_report_counts_all_violations(spark):
     assert rows[("missing", "v")].violations == 250 and not rows[("missing", "v")].passed
     assert rows[("missing", "k")].violations == 0 and rows[("missing", "k")].passed
     assert rows[("duplicate", None)].violations == 248
+
+
+def test_csv_columns_are_bound_by_name_in_every_file(spark, scratch):
+    for name, text in {"a 1.csv": "x,y\n1,2\n", "b.csv": "y,extra,x\r\n4,9,3\r\n", "c.csv": "x\n5\n"}.items():
+        with open(f"{scratch}/{name}", "w", newline="") as f:
+            f.write(text)
+    rows = csv_scan(spark, scratch).select("x", "y").orderBy("x").collect()
+    assert [tuple(r) for r in rows] == [("1", "2"), ("3", "4"), ("5", None)]
+
+
+def test_sas_date_out_of_range(spark):
+    days = spark.createDataFrame([(1e300,), (-1e12,), (2936549.0,), (2936550.0,), (-715509.0,)], "d double")
+    got = [str(r[0]) for r in days.select(sas_date("d").cast("string")).collect()]
+    assert got == ["None", "None", "9999-12-31", "None", "0001-01-01"]
