@@ -217,7 +217,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     return sketches.join(by_set, "set_key", "left").select(
         "doc_id", "n_shingles",
-        F.coalesce("set_component", "doc_id").alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("set_component", "doc_id")).alias("component_id"),
         F.coalesce(F.coalesce("set_component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
 

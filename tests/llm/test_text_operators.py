@@ -67,7 +67,7 @@ def test_near_duplicates(documents, rows, nothing):
     assert len(got) == len(rows)
     for r in got:
         if r.doc_id is None:
-            assert r.kept and r.component_id is None or r.component_id == 0
+            assert r.kept and r.component_id is None
         else:
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
