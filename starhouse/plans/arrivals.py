@@ -7,10 +7,10 @@ many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions import is_missing, iso_week_year, sas_date
+from starhouse.functions import is_missing, iso_week_year, sas_date, whole_number_text
 from starhouse.plans.warehouse import build_arrival_dates, build_fact
 from starhouse.sources.raw import read_raw
 
@@ -28,16 +28,16 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
 def arrivals_by_year_quarter_visa(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per arrival year, quarter and visa category, through the date dimension.
 
-    The dimension holds one row per distinct date, so the join keeps the fact's row count;
-    it is small (one row per calendar day) and is broadcast by the adaptive planner.
+    Rows are counted per date and visa first, so only these counts meet the dimension, which
+    holds one row per distinct date.
     """
     fact = _fact(spark, folder)
     dates = build_arrival_dates(fact)
+    daily = fact.groupBy("arrive_date", "visa").agg(F.count(F.lit(1)).alias("arrivals"))
     return (
-        fact.select("arrive_date", "visa")
-        .join(dates, fact["arrive_date"] == dates["arrival_date"], "inner")
+        daily.join(dates, daily["arrive_date"] == dates["arrival_date"], "inner")
         .groupBy("arrival_year", "arrival_season", "visa")
-        .agg(F.count(F.lit(1)).alias("arrivals"))
+        .agg(F.sum("arrivals").alias("arrivals"))
     )
 
 
@@ -86,8 +86,6 @@ GROUP BY CUBE (y, m, visa, mode)
 
 def top_ports_by_month(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The ``top`` ports per arrival month by distinct record ids, ties by port code."""
-    from pyspark.sql import Window
-
     a = read_raw(spark, folder, "arrivals")
     d = sas_date(F.col("arrdate"))
     counts = (
@@ -216,12 +214,16 @@ FROM arrivals WHERE airline IS NOT NULL GROUP BY ALL
 """
 
 
+def age_band() -> Column:
+    """The ten-year age band of an arrival row: 0, 10, 20 and so on."""
+    age = F.nanvl("i94bir", F.lit(None).cast("double"))
+    return F.when(age >= 0, (F.floor(age / 10) * 10).cast("int"))
+
+
 def age_band_gender_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records per ten-year age band and gender, with the share of all records."""
     a = read_raw(spark, folder, "arrivals")
-    age = F.nanvl("i94bir", F.lit(None).cast("double"))
-    band = F.when(age >= 0, (F.floor(age / 10) * 10).cast("int"))
-    pairs = a.select(band.alias("age_band"), "gender", "cicid")
+    pairs = a.select(age_band().alias("age_band"), "gender", "cicid")
     counts = pairs.groupBy("age_band", "gender").agg(F.count_distinct("cicid").alias("arrivals"))
     total = a.agg(F.count_distinct("cicid").alias("_total"))
     # ``total`` is one row, so broadcasting it is bounded.
@@ -345,3 +347,73 @@ SELECT pop.state_code, CAST(population AS BIGINT) AS population, coalesce(arriva
        CASE WHEN population <> 0 THEN coalesce(arrivals, 0) * 100000 / population END AS per_100k
 FROM pop LEFT JOIN arr ON pop.state_code = arr.state_code
 """
+
+
+def monthly_arrivals_report(spark: SparkSession, folder: str, countries: int = 20, ports: int = 10) -> DataFrame:
+    """Distinct arrival records per month in seven sections: all, country, visa type, travel
+    mode, age group, state, and leading ports of each leading country.
+
+    ``countries`` and ``ports`` are how many leading ones a month and a country show; ties go
+    to the code first in text order. One pass counts all sections; the rankings then see only
+    counts, at most one per month, country and port.
+    """
+    a = read_raw(spark, folder, "arrivals")
+    country = whole_number_text(F.col("i94res"))
+    no_port = F.lit(None).cast("string")
+    sections = [
+        ("all", F.lit("all"), no_port),
+        ("country", country, no_port),
+        ("visa_type", F.col("visatype"), no_port),
+        ("mode", whole_number_text(F.col("i94mode")), no_port),
+        ("age_group", age_band().cast("string"), no_port),
+        ("state", F.col("i94addr"), no_port),
+        ("country_port", country, F.col("i94port")),
+    ]
+    entries = F.array(*[
+        F.struct(F.lit(s).alias("section"), c.alias("category"), p.alias("port")) for s, c, p in sections
+    ])
+    counts = (
+        a.select(F.trunc(sas_date("arrdate"), "month").alias("arrival_month"), "cicid", F.inline(entries))
+        .filter("arrival_month IS NOT NULL")
+        .groupBy("arrival_month", "section", "category", "port")
+        .agg(F.count_distinct("cicid").alias("arrivals"))
+    )
+    by_country = F.col("section").isin("country", "country_port")
+    of_country = Window.partitionBy("arrival_month", by_country, "category")
+    rank_country = Window.partitionBy("arrival_month", by_country).orderBy(
+        F.col("country_arrivals").desc(), F.col("category").asc_nulls_last()
+    )
+    rank_port = Window.partitionBy("arrival_month", "section", "category").orderBy(
+        F.col("arrivals").desc(), F.col("port").asc_nulls_last()
+    )
+    return (
+        counts.withColumn("country_arrivals", F.max(F.when(F.col("section") == "country", F.col("arrivals"))).over(of_country))
+        .withColumns({"country_rank": F.dense_rank().over(rank_country), "port_rank": F.row_number().over(rank_port)})
+        .filter(~by_country | ((F.col("country_rank") <= countries) & (F.col("port_rank") <= ports)))
+        .select("arrival_month", "section", "category", "port", "arrivals")
+    )
+
+
+_SECTIONS = """
+  SELECT m, cicid, 'all' AS section, 'all' AS category, NULL AS port FROM a
+  UNION ALL SELECT m, cicid, 'country', CAST(CAST(i94res AS BIGINT) AS VARCHAR), NULL FROM a
+  UNION ALL SELECT m, cicid, 'visa_type', visatype, NULL FROM a
+  UNION ALL SELECT m, cicid, 'mode', CAST(CAST(i94mode AS BIGINT) AS VARCHAR), NULL FROM a
+  UNION ALL SELECT m, cicid, 'age_group', CASE WHEN i94bir >= 0 THEN CAST(CAST(floor(i94bir / 10) * 10 AS INTEGER) AS VARCHAR) END, NULL FROM a
+  UNION ALL SELECT m, cicid, 'state', i94addr, NULL FROM a
+"""
+
+MONTHLY_ARRIVALS_REPORT_SQL = f"""
+WITH a AS (SELECT *, CAST(date_trunc('month', {SAS_ARRDATE}) AS DATE) AS m FROM arrivals WHERE m IS NOT NULL),
+counts AS (SELECT m, section, category, port, count(DISTINCT cicid) AS arrivals FROM ({_SECTIONS}) GROUP BY ALL),
+top_countries AS (
+  SELECT * FROM counts WHERE section = 'country'
+  QUALIFY row_number() OVER (PARTITION BY m ORDER BY arrivals DESC, category) <= 20),
+ports AS (
+  SELECT a.m, category, i94port, count(DISTINCT cicid) AS arrivals
+  FROM a JOIN top_countries t ON a.m = t.m AND CAST(CAST(i94res AS BIGINT) AS VARCHAR) = category GROUP BY a.m, category, i94port
+  QUALIFY row_number() OVER (PARTITION BY a.m, category ORDER BY count(DISTINCT cicid) DESC, i94port) <= 10)
+SELECT m AS arrival_month, section, category, port, arrivals FROM counts WHERE section <> 'country'
+UNION ALL SELECT m, section, category, port, arrivals FROM top_countries
+UNION ALL SELECT m, 'country_port', category, i94port, arrivals FROM ports
+"""

@@ -17,6 +17,7 @@ from starhouse.plans.warehouse import (
     build_demographics,
     build_fact,
 )
+from starhouse.sources.files import read_or_empty, register_views
 from starhouse.sources.raw import read_raw
 from starhouse.sources.workspace import work_folder
 
@@ -108,6 +109,32 @@ def unknown_code_report(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(F.broadcast(listed), ["format", "code"], "left_anti").select("column_name", "code", "rows")
 
 
+def port_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per port, the arrivals that state an intended state, and those whose state is not the
+    one the port lies in: the first word after the last comma of the port's label.
+
+    Text that is no code of the state list, or 99, names no state. Records are reduced to one
+    row per port and id first, so a port with many rows spreads over tasks.
+    """
+    latest = L.latest_labels(spark, folder)
+    states = L.state_list(latest).filter(F.col("state_code") != L.OTHER_STATE_CODE).select("state_code")
+    ports = L.port_list(latest).select(
+        "city_airport_code", F.regexp_extract("city_name", r",\s*([^\s,]+)[^,]*\z", 1).alias("port_state")
+    )
+    ports = ports.join(F.broadcast(states), F.col("port_state") == F.col("state_code"), "left_semi")
+    a = read_raw(spark, folder, "arrivals").select(
+        "cicid", F.col("i94port").alias("city_airport_code"), F.upper(F.trim("i94addr")).alias("state_code")
+    )
+    return (
+        a.join(F.broadcast(ports), "city_airport_code")
+        .join(F.broadcast(states), "state_code", "left_semi")
+        .groupBy("city_airport_code", "port_state", "cicid")
+        .agg(F.max(F.col("state_code") != F.col("port_state")).alias("differs"))
+        .groupBy("city_airport_code", "port_state")
+        .agg(F.count("cicid").alias("compared"), F.count_if("differs").alias("mismatched"))
+    )
+
+
 # Validation rules for raw arrival rows, each named; a row may fail several.
 def validation_failures(arrivals: DataFrame, latest: DataFrame) -> DataFrame:
     """Raw rows with ``reasons``: the sorted names of the rules they fail (may be empty)."""
@@ -137,20 +164,21 @@ def validation_failures(arrivals: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def validate_arrivals(arrivals: DataFrame, latest: DataFrame, root: str) -> DataFrame:
-    """Write passing rows to the clean table and failing rows with their reasons to the
-    quarantine table; return the quarantine as ``(cicid, reasons)``.
+    """Write passing rows to the table ``arrivals_clean`` and failing rows with their reasons
+    to ``arrivals_quarantine``; return the latter as ``(cicid, reasons)``.
 
-    Rows are judged once and written in one pass into ``<root>/validated``, partitioned by
-    ``outcome``: ``outcome=clean`` and ``outcome=quarantine`` are the two tables.
+    Rows are judged once and written in one pass, in one folder per outcome under
+    ``<root>/validated``. Both tables are registered over these folders.
     """
+    path = f"{root}/validated"
     judged = validation_failures(arrivals, latest).withColumn(
         "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
     )
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/validated")
-    spark = judged.sparkSession
-    return spark.read.parquet(f"{root}/validated").filter(F.col("outcome") == "quarantine").select(
-        "cicid", "reasons"
-    )
+    judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = read_or_empty(judged.sparkSession, path, judged.schema)
+    clean, quarantine = (written.filter(F.col("outcome") == o).drop("outcome") for o in ("clean", "quarantine"))
+    register_views({"arrivals_clean": clean.drop("reasons"), "arrivals_quarantine": quarantine})
+    return quarantine.select("cicid", "reasons")
 
 
 def arrivals_validate_quarantine(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -165,9 +193,9 @@ def star(fact: DataFrame, dates: DataFrame, airports: DataFrame, demographics: D
          country_temps: DataFrame) -> DataFrame:
     """The fact with attributes of its four dimensions, one row per fact row.
 
-    Each dimension is first reduced to one row per key, so no join can multiply fact rows;
-    the reduced dimensions are small aggregates that the adaptive planner broadcasts, and
-    a hot key on the fact side needs no shuffle then.
+    Each dimension is first reduced to one row per key, so no join can multiply fact rows.
+    The reduced dimensions hold a row per calendar day, three-letter site code, state or
+    country, so they are broadcast, and the fact is not shuffled.
     """
     d = dates.select(
         F.col("arrival_date").alias("_d"), "arrival_year", "arrival_month", "arrival_season"
@@ -187,10 +215,10 @@ def star(fact: DataFrame, dates: DataFrame, airports: DataFrame, demographics: D
     )
     f = fact.withColumn("_code", whole_number_text(F.col("origin_country_code")))
     out = (
-        f.join(d, f["arrive_date"] == d["_d"], "left")
-        .join(a, f["airport_code"] == a["_a"], "left")
-        .join(s, f["state_code"] == s["_s"], "left")
-        .join(c, f["_code"] == c["_c"], "left")
+        f.join(F.broadcast(d), f["arrive_date"] == d["_d"], "left")
+        .join(F.broadcast(a), f["airport_code"] == a["_a"], "left")
+        .join(F.broadcast(s), f["state_code"] == s["_s"], "left")
+        .join(F.broadcast(c), f["_code"] == c["_c"], "left")
     )
     return out.select(
         *FACT_COLUMNS,

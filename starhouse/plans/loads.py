@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starhouse.operators.shape import conform_schema
 from starhouse.plans.warehouse import FACT_SOURCES, FACT_COLUMNS, FACT_SCHEMA, build_fact, fact_columns
+from starhouse.sources.files import read_or_empty
 from starhouse.sources.raw import read_raw
 from starhouse.sources.workspace import work_folder
 
@@ -21,49 +22,34 @@ from starhouse.sources.workspace import work_folder
 STORE_SCHEMA = StructType(FACT_SCHEMA.fields + [StructField("batch_order", IntegerType(), True)])
 
 
-def create_store(spark: SparkSession, store: str) -> None:
-    """Create an empty change-set table if ``store`` holds none yet (a no-op otherwise)."""
-    spark.createDataFrame([], STORE_SCHEMA).write.mode("append").partitionBy("batch_order").parquet(store)
-
-
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, order: int) -> dict:
     """Merge one batch of fact rows (one per ``cic_id``) into the stored fact table.
 
-    The table is stored as change sets: ``<store>/batch_order=<k>`` holds the rows that
-    batch k inserted or changed, and a record's current row is the one from its latest
-    batch. A batch is compared with the table as it stood before it (batches with a lower
-    order), and only new or changed rows are written, into the batch's own partition with
-    a dynamic overwrite; rerunning a batch therefore rewrites the same rows and changes
-    nothing. Returns the batch's inserted, updated and unchanged counts.
+    ``<store>/batch_order=<k>`` holds all rows of batch k, and a record's current row is the
+    one from its latest batch. A batch is compared with the table as it stood before it
+    (batches with a lower order). A rerun replaces the batch's own folder: the same rows
+    change nothing, and a corrected batch leaves none of its earlier rows, even when it is
+    empty or now changes nothing. Returns the inserted, updated and unchanged counts.
     """
-    stored = spark.read.schema(STORE_SCHEMA).parquet(store).filter(F.col("batch_order") < order)
+    stored = read_or_empty(spark, store, STORE_SCHEMA).filter(F.col("batch_order") < order)
     prior = (
-        stored.join(batch.select("cic_id"), "cic_id", "left_semi")
+        stored.join(batch.select("cic_id"), stored["cic_id"].eqNullSafe(batch["cic_id"]), "left_semi")
         .groupBy("cic_id")
         .agg(F.max_by(F.struct(*FACT_COLUMNS), F.col("batch_order")).alias("_r"))
-        .select("_r.*")
+        .select("_r.*", F.lit(True).alias("_stored"))
     )
     b = batch.alias("b")
     p = prior.alias("p")
     joined = b.join(p, F.col("b.cic_id").eqNullSafe(F.col("p.cic_id")), "left")
-    is_new = F.col("p.cic_id").isNull()
     same = reduce(lambda x, y: x & y, [F.col(f"b.{c}").eqNullSafe(F.col(f"p.{c}")) for c in FACT_COLUMNS])
-    status = F.when(is_new, "inserted").when(same, "unchanged").otherwise("updated")
+    status = F.when(F.col("_stored").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
     judged = joined.select(*[F.col(f"b.{c}").alias(c) for c in FACT_COLUMNS], status.alias("_status"))
-    # The counts are observed while the changed rows are written: one pass over the batch.
+    # The counts are observed while the rows are written: one pass over the batch.
     seen = Observation(f"merge_batch_{order}")
     observed = judged.observe(
         seen, *[F.count_if(F.col("_status") == s).alias(s) for s in ("inserted", "updated", "unchanged")]
     )
-    (
-        observed.filter(F.col("_status") != "unchanged")
-        .drop("_status")
-        .withColumn("batch_order", F.lit(order))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_order")
-        .parquet(store)
-    )
+    observed.drop("_status").write.mode("overwrite").parquet(f"{store}/batch_order={order}")
     return dict(seen.get)
 
 
@@ -95,7 +81,6 @@ def fact_monthly_merge(spark: SparkSession, folder: str, output_root: str | None
         (r["batch_month"] for r in staged.select("batch_month").distinct().collect()),
         key=lambda m: (m is None, m if m is not None else 0),
     )
-    create_store(spark, store)
     results, rows = [], 0
     for order, m in enumerate(months):
         cond = F.col("batch_month").isNull() if m is None else F.col("batch_month") == m

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = (
-    "arrivals", "city_temperatures", "city_demographics", "airport_codes", "label_files",
+    "arrivals", "city_temperatures", "city_demographics", "airport_codes", "airport_changes", "label_files",
     "orders", "customer", "part", "nation", "lineitem",
 )
 
