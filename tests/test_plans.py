@@ -14,7 +14,8 @@ JOBS = [
 
 
 def executed(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    """The final plan, as adaptive execution left it after running the query."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -41,6 +42,11 @@ def test_scan_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<i94port:string>" in plan
 
 
-def test_star_join_reduces_dimensions_first(spark, sf001):
-    plan = executed(codes.star_join(spark, sf001))
-    assert plan.count("BroadcastHashJoin") >= 4
+def test_star_join_never_shuffles_the_fact(spark, sf001):
+    """With broadcasts by size switched off, as for a fact too large to measure up."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed(codes.star_join(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
