@@ -49,8 +49,10 @@ def parse_delimited(files: DataFrame, schema: StructType, sep: str = ",") -> Dat
         split_fields(F.get("records", F.lit(0)), sep),
         lambda n: F.regexp_replace(F.trim(n), "[^A-Za-z0-9]+", "_"),
     )
+    # The header is taken before records become rows, or each row would carry all its file's records.
     rows = (
-        records.select(header.alias("header"), F.posexplode("records").alias("line", "record"))
+        records.select(header.alias("header"), "records")
+        .select("header", F.posexplode("records").alias("line", "record"))
         .filter("line > 0")
         .select("header", split_fields(F.col("record"), sep).alias("fields"))
     )

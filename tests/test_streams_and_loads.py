@@ -131,6 +131,12 @@ def test_parse_delimited_binds_by_header_and_unquotes(spark):
     assert got == {('Esk; "Nor"\nEnd', None, 3), (' 5" Pipe ', "NA", 4), (None, None, 7), (None, None, 8)}
 
 
+def test_long_files_take_memory_in_proportion(spark):
+    schema = spark.createDataFrame([], "a int, b int").schema
+    files = spark.createDataFrame([("x", "b,a\n" + "2,1\n" * 50_000)], "file_name string, content string")
+    assert parse_delimited(files, schema).groupBy("a", "b").count().collect() == [(1, 2, 50_000)]
+
+
 def test_delivered_files_load_like_a_csv_reader(spark, sf001, scratch):
     got = {(r.table_name, r.column_name): (r.row_count, r.present, r.distinct_values)
            for r in delivery.raw_file_load(spark, sf001, scratch).collect()}
