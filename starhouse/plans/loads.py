@@ -75,7 +75,7 @@ def fact_monthly_merge(spark: SparkSession, folder: str, output_root: str | None
     staged_schema = StructType(FACT_SCHEMA.fields + [StructField("batch_month", IntegerType(), True)])
     conform_schema(
         versions.select(*fact_columns(versions), F.col("_batch").alias("batch_month")), staged_schema
-    ).write.mode("overwrite").partitionBy("batch_month").parquet(staged_path)
+    ).hint("rebalance", "batch_month").write.mode("overwrite").partitionBy("batch_month").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     months = sorted(
         (r["batch_month"] for r in staged.select("batch_month").distinct().collect()),
@@ -104,6 +104,7 @@ def fact_partitioned_export(spark: SparkSession, folder: str, output_root: str |
     fact = build_fact(read_raw(spark, folder, "arrivals"))
     (
         fact.withColumns({"arrive_year": F.year("arrive_date"), "arrive_month": F.month("arrive_date")})
+        .hint("rebalance", "arrive_year", "arrive_month")  # few files per month, large months in several
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("arrive_year", "arrive_month")
