@@ -5,7 +5,9 @@ item is found if its score reaches what a passage holding 80 per cent of the ite
 shingles scores at least, so retrieval loses no such passage. Upper bounds skip most work:
 first one bound per word over all items, then one per word and block of items; only the
 blocks that can reach their threshold are scored. Found items are verified in the whole
-text: shingles of five words for item and question, words for the answer.
+text: a text holds an item if it has 80 per cent of the item's shingles of five words. How
+much of the question (by shingles) and of the answer (by words) it has is reported only: an
+answer is often so short that one changed word would hide a passage that is there.
 
 A benchmark is a fixed test set, yet its size is not taken for granted: items are indexed
 in shards of ``SHARD_ITEMS``, and the passages are matched with one shard after the other.
@@ -159,7 +161,7 @@ def _match(index: Index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 cut = np.concatenate([ngrams(own, n) for n in range(1, SHINGLE_WORDS + 1)])
                 overlaps = [share(x, cut) for x in (index.shingles[item], index.question[item])]
                 answer = share(index.answer[item], own)
-                if min(*overlaps, answer) >= LEAST_OVERLAP:
+                if overlaps[0] >= LEAST_OVERLAP:
                     out.append((batch.column("doc_id")[row].as_py(), int(index.ids[item]), score, *overlaps, answer))
             if out:
                 names = ["doc_id", "item_id", "score", "overlap", "question_overlap", "answer_overlap"]
@@ -173,7 +175,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, score, overlap, question_overlap, answer_overlap`` for each test
     item (``item_id, text``) that a document (``doc_id, text``) holds.
 
-    All overlaps are 0.8 or more. Texts and items without words match nothing; an item of
+    ``overlap`` is 0.8 or more. Texts and items without words match nothing; an item of
     fewer than five words matches as one sequence. An item without ``item_id`` is reported
     as -1. Repeated rows are reported as often as they occur; other columns are ignored.
     """

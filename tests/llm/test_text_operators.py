@@ -203,6 +203,14 @@ def test_benchmark_leaks(spark, documents, nothing):
     assert decontamination.leaked_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_leak_with_symbols_glued_to_its_end(spark):
+    item = prose(50, 40) + ". " + prose(80, 3) + "."
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [(1, f"{prose(5, 100)} {item}&&& {prose(6, 100)}"), (2, prose(7, 200))]
+    found = decontamination.leaked_items(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)] and found[0].overlap > 0.9 > found[0].answer_overlap
+
+
 def test_language_evidence(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     languages, model = language.train(documents.filter("doc_id % 2 = 0").select("text", F.col("lang").alias("label")))
