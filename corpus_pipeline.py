@@ -21,6 +21,9 @@ from starhouse.llm.storage import stored
 from starhouse.sources.raw import read_raw
 
 
+NEAR_COPY = 80  # per cent of two documents' shingles that both hold, for one of them to go
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` whose ``doc_id`` is not in ``rejected``; rows without one stay."""
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
@@ -35,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates. Rows that repeat a ``doc_id`` are one
     document, of which one row stays."""
-    rejected = near_duplicate_groups(docs).filter("NOT kept")
+    rejected = near_duplicate_groups(docs, NEAR_COPY).filter("NOT kept")
     named = without(docs.filter("doc_id IS NOT NULL"), rejected).dropDuplicates(["doc_id"])
     return named.unionByName(docs.filter("doc_id IS NULL"))
 

@@ -1,10 +1,12 @@
 """Groups of near-duplicate documents: MinHash banding, then sequential Bayesian verification.
 
 A document's set holds its distinct shingles of five lower-cased words. Two documents are
-linked when ``100 * |intersection| >= 85 * |union|``; a group is what links connect.
+linked when ``100 * |intersection| >= threshold * |union|``, with a threshold of 85 unless
+told otherwise; a group is what links connect.
 
-1. One pass over the texts makes each set's size, a 128-value MinHash signature and 20 band
-   keys of 4 values. A pair at the threshold shares a band with probability 1 - 4e-7.
+1. One pass over the texts makes each set's size, a 128-value MinHash signature and band
+   keys of 4 values, so many that a pair at the threshold shares a band with probability
+   1 - 4e-7: 20 bands at a threshold of 85, 28 at 80.
 2. Documents with equal sets collapse to the smallest id. The others are tied to the
    smallest id of each band they share, and connected components of these ties are the
    candidate clusters: a group of n documents costs n ties, never n * n pairs.
@@ -18,7 +20,7 @@ linked when ``100 * |intersection| >= 85 * |union|``; a group is what links conn
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,10 @@ from starhouse.operators.components import connected_components
 from starhouse.sources.raw import read_raw
 
 SHINGLE_WORDS = 5
-THRESHOLD = 85  # per cent of the union
+THRESHOLD = 85  # per cent of the union, unless told otherwise
 SIGNATURE = 128
-BANDS, BAND_ROWS = 20, 4
+BAND_ROWS = 4
+BAND_MISS = 4e-7  # chance that a pair at the threshold shares no band
 BATCH = 32
 MISS = 1e-9
 BLOCK_SHINGLES = 1 << 20  # shingles of a cluster that one task holds, twice over
@@ -52,15 +55,23 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def band_keys(low: np.ndarray) -> np.ndarray:
-    rows = low[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    key = np.arange(BANDS, dtype=np.uint64)
+def band_count(threshold: int) -> int:
+    """Bands with which a pair at the threshold is missed with probability ``BAND_MISS``."""
+    bands = round(np.log(BAND_MISS) / np.log1p(-((threshold / 100) ** BAND_ROWS)))
+    if not 1 <= bands <= SIGNATURE // BAND_ROWS:
+        raise ValueError(f"no signature of {SIGNATURE} values finds pairs at a threshold of {threshold}")
+    return bands
+
+
+def band_keys(low: np.ndarray, bands: int) -> np.ndarray:
+    rows = low[: bands * BAND_ROWS].reshape(bands, BAND_ROWS).astype(np.uint64)
+    key = np.arange(bands, dtype=np.uint64)
     for j in range(BAND_ROWS):
         key = mix(key + rows[:, j])
     return key.view(np.int64)
 
 
-def least_matches(threshold: float = THRESHOLD / 100, miss: float = MISS) -> list[int]:
+def least_matches(threshold: float, miss: float = MISS) -> list[int]:
     """After 32, 64, ... compared values, the fewest matches with which the similarity still
     reaches ``threshold`` with posterior probability ``miss`` or more (uniform prior).
     Signatures keep one byte a value, so unequal values match once in 256."""
@@ -77,20 +88,23 @@ def least_matches(threshold: float = THRESHOLD / 100, miss: float = MISS) -> lis
     return bounds
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text"):
-        sizes, keys, bands = [], [], []
-        for own in shingle_sets(batch.column("text"), SHINGLE_WORDS):
-            sizes.append(len(own))
-            keys.append(own.sum().tobytes() + mix(own).sum().tobytes() if len(own) else None)
-            bands.append(band_keys(signature(own)) if len(own) else np.zeros(0, np.int64))
-        offsets = np.cumsum([0, *map(len, bands)]).astype(np.int32)
-        yield pa.record_batch({
-            "doc_id": batch.column("doc_id"),
-            "n_shingles": pa.array(sizes, pa.int64()),
-            "set_key": pa.array(keys, pa.binary()),
-            "bands": pa.ListArray.from_arrays(offsets, np.concatenate(bands)),
-        })
+def _sketches(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            sizes, keys, bands = [], [], []
+            for own in shingle_sets(batch.column("text"), SHINGLE_WORDS):
+                sizes.append(len(own))
+                keys.append(own.sum().tobytes() + mix(own).sum().tobytes() if len(own) else None)
+                bands.append(band_keys(signature(own), n_bands) if len(own) else np.zeros(0, np.int64))
+            offsets = np.cumsum([0, *map(len, bands)]).astype(np.int32)
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"),
+                "n_shingles": pa.array(sizes, pa.int64()),
+                "set_key": pa.array(keys, pa.binary()),
+                "bands": pa.ListArray.from_arrays(offsets, np.concatenate(bands)),
+            })
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +121,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def verified_links(
     ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray,
-    across: bool, bounds: list[int],
+    across: bool, threshold: int, bounds: list[int],
 ) -> list[tuple[int, int]]:
     """Links that connect what all linked pairs would connect: within the rows, or only
     between rows of different blocks with ``across``."""
@@ -119,7 +133,7 @@ def verified_links(
     for i in range(len(ids) - 1):
         rest = slice(i + 1, None)
         able = (group[rest] != group[i]) & (
-            100 * np.minimum(sizes[rest], sizes[i]) >= THRESHOLD * np.maximum(sizes[rest], sizes[i])
+            100 * np.minimum(sizes[rest], sizes[i]) >= threshold * np.maximum(sizes[rest], sizes[i])
         )
         if across:
             able &= blocks[rest] != blocks[i]
@@ -138,39 +152,35 @@ def verified_links(
         at, begins = gather(starts[left], sizes[left])
         common = np.add.reduceat(mine[shingle[at]], begins)
         mine[own] = 0
-        linked = left[100 * common >= THRESHOLD * (sizes[left] + sizes[i] - common)]
+        linked = left[100 * common >= threshold * (sizes[left] + sizes[i] - common)]
         groups, first = np.unique(group[linked], return_index=True)
         links += [(int(ids[i]), int(ids[j])) for j in linked[first]]
         group[np.isin(group, groups)] = group[i]
     return links
 
 
-def _link_block(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("doc_id")
-    links = verified_links(
-        rows["doc_id"].to_numpy(), rows["block"].to_numpy(),
-        [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()],
-        np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE),
-        key[1].as_py() != key[2].as_py(), least_matches_once(),
-    )
-    return pa.table({
-        "src": pa.array([a for a, _ in links], pa.int64()),
-        "dst": pa.array([b for _, b in links], pa.int64()),
-    })
-
-
-_bounds: list[int] = []
+def _link_block(threshold: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+    bounds = least_matches(threshold / 100)
 
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        links = verified_links(
+            rows["doc_id"].to_numpy(), rows["block"].to_numpy(),
+            [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()],
+            np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE),
+            key[1].as_py() != key[2].as_py(), threshold, bounds,
+        )
+        return pa.table({
+            "src": pa.array([a for a, _ in links], pa.int64()),
+            "dst": pa.array([b for _, b in links], pa.int64()),
+        })
 
-def least_matches_once() -> list[int]:
-    if not _bounds:
-        _bounds.extend(least_matches())
-    return _bounds
+    return run
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``documents`` (``doc_id``
-    and ``text``; other columns are ignored).
+    and ``text``; other columns are ignored), linked at ``threshold`` per cent of the union.
 
     ``component_id`` is the smallest ``doc_id`` of the group, and ``kept`` marks it. A text
     of fewer than five words is compared as one shingle; a null text or one without words
@@ -179,7 +189,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(
-        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, bands array<long>"),
+        texts.mapInArrow(_sketches(band_count(threshold)), "doc_id long, n_shingles long, set_key binary, bands array<long>"),
         "near_duplicates",
     )
     able = sketches.filter("doc_id IS NOT NULL AND n_shingles > 0")
@@ -207,7 +217,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             "doc_id", "block", "shingles", "signature",
         )
         .groupBy("cluster", "a", "b")
-        .applyInArrow(_link_block, "src long, dst long")
+        .applyInArrow(_link_block(threshold), "src long, dst long")
     )
     links = stored(links, "near_duplicates")
     linked = links.select(F.explode(F.array("src", "dst")).alias("node"))

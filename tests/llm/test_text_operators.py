@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starhouse.llm import (
     archives, decontamination, language, near_duplicates, packing, perplexity, pseudonyms, quality, repeated_passages, secrets,
 )
@@ -56,14 +57,15 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def test_near_duplicates(documents, rows, nothing):
+@pytest.mark.parametrize("threshold", [85, 80])
+def test_near_duplicates(documents, rows, nothing, threshold):
     sets = {r[0]: shingles(r[1]) for r in rows if r[0] is not None}
     group = {i: i for i in sets}
     for _ in sets:
         for a, b in itertools.combinations(sets, 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
                 group[a] = group[b] = min(group[a], group[b])
-    got = near_duplicates.near_duplicate_groups(documents).collect()
+    got = near_duplicates.near_duplicate_groups(documents, threshold).collect()
     assert len(got) == len(rows)
     for r in got:
         if r.doc_id is None:
@@ -73,6 +75,15 @@ def test_near_duplicates(documents, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_corpus_keeps_one_of_near_copies_just_above_80_per_cent(spark):
+    text = prose(1, 200)
+    copy = " ".join("other" if i in (40, 80, 120, 160) else w for i, w in enumerate(text.split()))
+    a, b = shingles(text), shingles(copy)
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    frame = spark.createDataFrame([(1, text), (2, copy), (3, prose(2, 200))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, frame, "").collect()) == [1, 3]
+
+
 def test_repeated_passages(documents, rows, nothing):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = collections.Counter(t[k:k + 400] for _, t in texts for k in range(len(t) - 399))
