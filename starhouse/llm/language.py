@@ -1,7 +1,8 @@
 """Language of texts by Bayesian fusion of evidence.
 
 * The text: a naive Bayes model of byte trigrams, trained on all rows with a known
-  language. Its weight is bounded, as neighbouring trigrams are not independent.
+  language. Every language that occurs is modelled; one with little text borrows from the
+  trigrams of all. The text's weight is bounded, as neighbouring trigrams are not independent.
 * The declared language of the page's markup, by how often that declaration goes with each
   language in the data.
 * The address: a prior for the host, smoothed towards its domain, then its suffix (such as
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ TEXT_TRIGRAMS = 50  # a longer text weighs as much as one of so many trigrams
 SMOOTHING = 20.0  # rows that each level of the address hierarchy borrows from the next
 LEAST_POSTERIOR = 0.5
 LEVELS = ("host", "domain", "suffix", "tag")  # columns whose values share evidence
-LEAST_SHARE = 0.001  # of the labelled rows, for a label to count as a language
+LABELS_HELD = 32  # labels whose trigrams a task counts at once
 
 # Byte classes: ASCII letters without case, each high byte by its last five bits, the rest.
 CLASS = np.zeros(256, dtype=np.int32)
@@ -54,38 +56,48 @@ def trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[str, np.ndarray] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        while total:
+            label, counts = total.popitem()
+            at = np.flatnonzero(counts)
+            yield pa.record_batch({
+                "label": pa.array([label] * len(at), pa.string()), "trigram": pa.array(at.astype(np.int32)), "n": pa.array(counts[at]),
+            })
+
     for batch in chunks(batches, "text"):
         grams, offsets = trigrams(batch.column("text"))
         labels = batch.column("label").to_pylist()
         for label in set(labels):
+            if label not in total and len(total) == LABELS_HELD:
+                yield from counted()
             own = np.repeat([x == label for x in labels], np.diff(offsets))
             total[label] = total.get(label, 0) + np.bincount(grams[own], minlength=TRIGRAMS)
-    for label, counts in total.items():
-        at = np.flatnonzero(counts)
-        yield pa.record_batch({
-            "label": pa.array([label] * len(at), pa.string()), "trigram": pa.array(at.astype(np.int32)), "n": pa.array(counts[at]),
-        })
+    yield from counted()
 
 
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probabilities by trigram, from ``text`` and ``label``. The
-    model's size is bounded by the trigrams and by ``LEAST_SHARE``, not by the data."""
-    rows = labelled.filter("label IS NOT NULL AND text IS NOT NULL")
-    share = rows.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    total = share.agg(F.sum("rows")).first()[0] or 0
-    languages = sorted(r[0] for r in share.filter(F.col("rows") >= LEAST_SHARE * total).collect() if r[0] != UNDETERMINED)
-    counted = rows.filter(F.col("label").isin(languages)).mapInArrow(_count, "label string, trigram int, n long")
+    """Languages and their log-probabilities by trigram, from ``text`` and ``label``.
+
+    Each label with text is a language. Its counts are smoothed towards the trigrams of all
+    languages, with the weight of its distinct trigrams (Witten-Bell), so a language of a few
+    rows is known by what sets it apart. The model has 1 MB for each language."""
+    rows = labelled.filter("label IS NOT NULL AND text IS NOT NULL").filter(F.col("label") != UNDETERMINED)
+    counted = rows.select("text", "label").mapInArrow(_count, "label string, trigram int, n long").filter("trigram > 0")
     table = counted.groupBy("label", "trigram").agg(F.sum("n").alias("n")).toArrow()
-    model = np.full((TRIGRAMS, len(languages) + 1), 0.5)
-    for label, gram, n in zip(*(table[c].to_pylist() for c in ("label", "trigram", "n")), strict=True):
-        model[gram, languages.index(label)] += n
-    model[:, -1] = 1.0 / CLASSES  # chance: any class after any other
-    model[0] = 0
-    known = model.sum(axis=0)
-    model = np.log(np.maximum(model / np.maximum(known, 1), 1e-12))
-    model[:, -1] = -np.log(len(np.flatnonzero((CLASS > 0))) ** 3 / 8)
+    languages = sorted(table["label"].unique().to_pylist())
+    language = pc.index_in(table["label"], pa.array(languages, pa.string())).to_numpy()
+    model = np.zeros((TRIGRAMS, len(languages) + 1), dtype=np.float32)
+    model[table["trigram"].to_numpy(), language] = table["n"].to_numpy()
+    shared = model.sum(axis=1, dtype=np.float64) + 0.5
+    shared /= shared.sum()
+    for k in range(len(languages)):
+        counts = model[:, k].astype(np.float64)
+        kinds = np.count_nonzero(counts)
+        model[:, k] = np.log((counts + kinds * shared) / (counts.sum() + kinds))
+    model[:, -1] = -np.log(len(np.flatnonzero((CLASS > 0))) ** 3 / 8)  # chance
     model[0] = 0  # trigrams without letters say nothing
-    return [*languages, UNDETERMINED], model.astype(np.float32)
+    return [*languages, UNDETERMINED], model
 
 
 def _text_evidence(model: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -93,12 +105,13 @@ def _text_evidence(model: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
         width = model.shape[1]
         for batch in chunks(batches, "text"):
             grams, offsets = trigrams(batch.column("text"))
-            sums = np.zeros((len(grams) + 1, width))
+            sums, found = np.zeros(len(grams) + 1), np.zeros((batch.num_rows, width))
             for k in range(width):
-                np.cumsum(model[:, k][grams], out=sums[1:, k])
+                np.cumsum(model[:, k][grams], out=sums[1:])
+                found[:, k] = sums[offsets[1:]] - sums[offsets[:-1]]
             letters = np.concatenate([[0], np.cumsum(grams > 0)])
             n = letters[offsets[1:]] - letters[offsets[:-1]]
-            found = (sums[offsets[1:]] - sums[offsets[:-1]]) * (np.minimum(n, TEXT_TRIGRAMS) / np.maximum(n, 1))[:, None]
+            found *= (np.minimum(n, TEXT_TRIGRAMS) / np.maximum(n, 1))[:, None]
             found[n == 0] = [-TEXT_TRIGRAMS] * (width - 1) + [0]
             rest = {c: batch.column(c) for c in batch.schema.names if c != "text"}
             yield pa.record_batch(rest | {"evidence": _lists(found), "own": _lists(posteriors(found))})

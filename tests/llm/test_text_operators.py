@@ -234,6 +234,25 @@ def test_language_evidence(spark, sf001):
     assert language.identify_languages(rows.limit(0), languages, model).count() == 0
 
 
+def test_languages_of_a_few_rows_are_known(spark, sf001):
+    def text(letters, seed):  # made-up words
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(150))
+
+    few = {"el": "αεηικλμνοπρστυ", "fi": "aäikkjyyvvuö"}
+    common = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", F.col("lang").alias("label"))
+    rare = spark.createDataFrame([(-i, text(few[x], i), x) for x in few for i in (1, 2, 3)], common.schema)
+    labelled = common.crossJoin(spark.range(4)).drop("id").unionByName(rare)
+    assert rare.count() / 2 < 0.001 * labelled.count()
+    languages, model = language.train(labelled)
+    assert languages == ["de", "el", "en", "es", "fi", "fr", "und"]
+    unseen = spark.createDataFrame([(-i, text(few[x], i), x) for x in few for i in (11, 12)], common.schema)
+    rows = common.unionByName(unseen).selectExpr("doc_id", "label", "text", "null declared", "null host")
+    got = language.identify_languages(rows, languages, model)
+    assert got.filter("doc_id < 0 AND language = label AND kept").count() == 4
+    assert got.filter("language = label AND kept").count() >= 0.99 * got.count()
+
+
 def test_perplexity_tells_junk(spark, nothing):
     words = prose(1, 60).split()
     good = [(i, " ".join(random.Random(i).choices(words, k=150)), "en") for i in range(200)]
