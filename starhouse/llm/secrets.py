@@ -3,7 +3,8 @@
 Three patterns give the base spans. On top, source and configuration lines are lexed into
 ``name = expression`` pairs; an expression is a chain of string literals, bare values and
 names, joined by ``+``. A name stands for the literals assigned to it earlier in the text,
-so a secret kept in a harmless constant is found where a sensitive name takes it over.
+so a secret kept in a harmless constant is found where a sensitive name takes it over,
+whatever the number of pieces that it is put together from.
 Literals are scored by the name that receives them and by how random they look.
 """
 
@@ -41,6 +42,7 @@ SENSITIVE = {
 }
 PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxx|\*\*\*|dummy|^(?:none|null|true|false)$|[<{$]")
 LEAST_SCORE = 5.0
+REPEATS = 16  # literals of a value up to which repeated ones count again
 
 
 def randomness(literal: str) -> float:
@@ -50,9 +52,14 @@ def randomness(literal: str) -> float:
     return bits + (any(c.isdigit() for c in literal) and any(c.isalpha() for c in literal))
 
 
+def sensitivity(name: str) -> int:
+    """How much a name promises a secret; below 2, it is harmless."""
+    return sum(SENSITIVE.get(x.lower(), 0) for x in NAME_PARTS.findall(name))
+
+
 def score(name: str, literal: str) -> float:
     """How likely ``name = literal`` is a secret; 0 for harmless names and plain literals."""
-    weight = sum(SENSITIVE.get(x.lower(), 0) for x in NAME_PARTS.findall(name))
+    weight = sensitivity(name)
     if weight < 2 or len(literal) < 8 or re.search(r"\s", literal) or PLACEHOLDER.search(literal):
         return 0.0
     return weight + randomness(literal)
@@ -68,27 +75,44 @@ def assigning_lines(text: str) -> Iterator[tuple[int, int]]:
             yield text.rfind("\n", 0, mark.start()) + 1, end
 
 
+def literals_of(value: list) -> list[tuple[int, int]]:
+    """Spans of all literals in ``value``, in order. Its parts are spans and the values of
+    names. After ``REPEATS`` literals a name's value counts only once, so that a value which
+    keeps doubling itself has no more literals than the text."""
+    found: list[tuple[int, int]] = []
+    seen: set[int] = set()
+    left = [value]
+    while left:
+        part = left.pop()
+        if isinstance(part, tuple):
+            found.append(part)
+        elif len(found) < REPEATS or id(part) not in seen:
+            seen.add(id(part))
+            left += reversed(part)
+    return found
+
+
 def named_literals(text: str) -> Iterator[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, list] = {}
     for at, end in assigning_lines(text):
         while pair := PAIR.search(text, at, end):
             name, at = pair[1], pair.end()
-            literals: list[tuple[int, int]] = []
+            value: list = []
             while term := TERM.match(text, at, end):
                 at = term.end()
-                if term.lastindex == 4 and term[4] in constants:
-                    literals += constants[term[4]]
-                else:
-                    literals.append(term.span(term.lastindex))
+                known = constants.get(term[4]) if term.lastindex == 4 else None
+                value.append(known or term.span(term.lastindex))
                 if not (plus := PLUS.match(text, at, end)):
                     break
                 at = plus.end()
-            if not literals:
+            if not value:
                 continue
-            constants[name] = literals[:16]
-            if score(name, "".join(text[a:b] for a, b in literals)) >= LEAST_SCORE:
-                yield from literals
+            constants[name] = value
+            if sensitivity(name) >= 2:
+                literals = literals_of(value)
+                if score(name, "".join(text[a:b] for a, b in literals)) >= LEAST_SCORE:
+                    yield from literals
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:

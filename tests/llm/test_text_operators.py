@@ -166,6 +166,14 @@ def test_secrets(spark):
     assert value not in out[0].text and out[1].text is None and out[1].spans == out[2].spans == []
 
 
+def test_secret_of_many_pieces():
+    pieces = [f"q{i}Zp" for i in range(40)]  # made up
+    text = "base = " + " + ".join(f"'{x}'" for x in pieces) + "\nclient_secret_value = base\n"
+    assert [text[a:b] for _, a, b in secrets.secret_spans(text)] == pieces
+    doubling = "x = 'q7Zp'\n" + "x = x + x\n" * 60 + "x = x + '9Lw2'\nclient_secret_value = x"
+    assert [doubling[a:b] for _, a, b in secrets.secret_spans(doubling)] == ["q7Zp", "9Lw2"]
+
+
 def test_quality_counts_and_outliers(spark, documents, rows, nothing):
     got = quality.judge_quality(documents).collect()
     want = []
