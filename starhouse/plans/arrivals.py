@@ -350,7 +350,7 @@ FROM pop LEFT JOIN arr ON pop.state_code = arr.state_code
 
 
 def monthly_arrivals_report(spark: SparkSession, folder: str, countries: int = 20, ports: int = 10) -> DataFrame:
-    """Distinct arrival records per month in seven sections: all, country, visa type, travel
+    """Distinct arrival records per month in seven sections: total, country, visa type, travel
     mode, age group, state, and leading ports of each leading country.
 
     ``countries`` and ``ports`` are how many leading ones a month and a country show; ties go
@@ -361,7 +361,7 @@ def monthly_arrivals_report(spark: SparkSession, folder: str, countries: int = 2
     country = whole_number_text(F.col("i94res"))
     no_port = F.lit(None).cast("string")
     sections = [
-        ("all", F.lit("all"), no_port),
+        ("total", F.lit("all"), no_port),
         ("country", country, no_port),
         ("visa_type", F.col("visatype"), no_port),
         ("mode", whole_number_text(F.col("i94mode")), no_port),
@@ -395,7 +395,7 @@ def monthly_arrivals_report(spark: SparkSession, folder: str, countries: int = 2
 
 
 _SECTIONS = """
-  SELECT m, cicid, 'all' AS section, 'all' AS category, NULL AS port FROM a
+  SELECT m, cicid, 'total' AS section, 'all' AS category, NULL AS port FROM a
   UNION ALL SELECT m, cicid, 'country', CAST(CAST(i94res AS BIGINT) AS VARCHAR), NULL FROM a
   UNION ALL SELECT m, cicid, 'visa_type', visatype, NULL FROM a
   UNION ALL SELECT m, cicid, 'mode', CAST(CAST(i94mode AS BIGINT) AS VARCHAR), NULL FROM a

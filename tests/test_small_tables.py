@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from starhouse.plans import airports, codes, profiles, records, temperatures, warehouse
+from starhouse.plans import airports, arrivals, codes, models, profiles, records, temperatures, warehouse
 from starhouse.plans.warehouse import AIRPORTS_CSV_SCHEMA, ARRIVALS_CSV_SCHEMA, TEMPERATURES_CSV_SCHEMA
 
 LABELS = """
@@ -119,3 +119,31 @@ def test_arrivals_columns_read(spark, folder):
     df.collect()
     scan = df._jdf.queryExecution().executedPlan().toString().split("ReadSchema: struct<")[1].split(">")[0]
     assert {c.split(":")[0] for c in scan.split(",")} == {"cicid", "dtadfile", "depdate", "arrdate", "entdepd"}
+
+
+def test_monthly_arrivals_report(spark, folder):
+    got = rows(arrivals.monthly_arrivals_report(spark, folder))
+    january, february = dt.date(2016, 1, 1), dt.date(2016, 2, 1)
+    assert got == sorted([
+        (january, "total", "all", None, 2), (february, "total", "all", None, 3),
+        (january, "country", "101", None, 1), (january, "country", "102", None, 1),
+        (february, "country", None, None, 2), (february, "country", "102", None, 1),
+        (january, "visa_type", "B2", None, 2), (february, "visa_type", "B1", None, 3),
+        (january, "mode", "1", None, 2), (february, "mode", "2", None, 3),
+        (january, "age_group", None, None, 2), (february, "age_group", None, None, 3),
+        (january, "state", "XX", None, 1), (january, "state", "??", None, 1), (february, "state", "XX", None, 3),
+        (january, "country_port", "101", "AAA", 1), (january, "country_port", "102", "AAA", 1),
+        (february, "country_port", None, "BBB", 1), (february, "country_port", None, "CCC", 1),
+        (february, "country_port", "102", None, 1),
+    ], key=str)
+
+
+def test_climate_clusters_of_fewer_cities_than_clusters(spark):
+    readings = [
+        (f"2000-{m:02d}-01", level + m, 0.1, city, "Alfa", "1N", "2E")
+        for city, level in [("Cold", -20.0), ("Warm", 20.0)] for m in range(1, 13)
+    ] + [("2000-01-01", 5.0, 0.1, "Short", "Alfa", "1N", "2E")]
+    got = models.climate_clusters(spark.createDataFrame(readings, TEMPERATURES_CSV_SCHEMA)).collect()
+    assert {r.City: (r.cluster, r.annual_mean, r.annual_range) for r in got} == {
+        "Cold": (0, -13.5, 11.0), "Warm": (1, 26.5, 11.0), "Short": (None, None, 0.0),
+    }
