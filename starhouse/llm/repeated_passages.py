@@ -35,6 +35,7 @@ from starhouse.sources.raw import read_raw
 LENGTH = 400  # bytes
 GRAM = 100
 BUCKET_RUNS = 20_000  # runs of a bucket, twice over
+SALTS = 8  # tasks over which the runs of one repeated name are dealt
 RUN = "doc_id long, text_key long, start long, strings long"
 
 
@@ -177,9 +178,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "text_key", "start", "strings")
     named = runs.groupBy("gram", "content").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("example"))
     grams = named.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    copied = runs.join(named.filter("n > 1").select("gram", "content"), ["gram", "content"], "left_semi").select(
-        "doc_id", "text_key", "start", "strings"
-    )
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    again = named.filter("n > 1").select("gram", "content", salts.alias("salt"))
+    salted = runs.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)).cast("int"))
+    copied = salted.join(again, ["gram", "content", "salt"], "left_semi").select("doc_id", "text_key", "start", "strings")
     wanted = named.join(grams, "gram").select(
         "example.*", (F.col("n") > 1).alias("copied"), "gram", F.ceil(F.col("kinds") / BUCKET_RUNS).cast("int").alias("blocks")
     )
@@ -207,6 +209,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every stored document, by size and checksum."""
+    """What is left of every stored document: its size, checksum and text, in which a
+    character that was cut through is replaced by U+FFFD."""
     left = remove_repeated_passages(read_raw(spark, folder, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept_text").cast("string")).alias("text"),
+    )
