@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhouse.plans.warehouse import AIRPORTS_SCHEMA, build_airports
+from starhouse.plans.warehouse import AIRPORTS_SCHEMA, FACT_IMMIGRATION_SQL, build_fact
 from starhouse.sources.raw import read_raw
 
 ATTRIBUTES = AIRPORTS_SCHEMA.fieldNames()
@@ -60,6 +60,46 @@ SELECT ident, valid_from, valid_to, valid_to IS NULL AS is_current, iata_code AS
 FROM versions
 """
 
+def airports_as_of(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each fact row with the airport site as it was on the day of arrival.
+
+    ``sites`` counts the ``versions`` that held on ``arrive_date`` under the row's
+    ``airport_code``; the one with the smallest ``ident`` gives the site's columns. Without
+    any, ``sites`` is 0 and they are NULL.
+
+    Versions are looked up once for each port and day, not for each arrival, and the result
+    is joined on both, so a port with very many arrivals is spread over tasks by day.
+    """
+    rows = fact.select("cic_id", "arrive_date", "airport_code")
+    days = rows.select("arrive_date", "airport_code").dropna().distinct()
+    held = (F.coalesce(F.col("valid_from") <= F.col("arrive_date"), F.lit(True))
+            & F.coalesce(F.col("arrive_date") < F.col("valid_to"), F.lit(True)))
+    site = F.struct("ident", "airport_name", "airport_type", "valid_from")
+    found = days.join(versions, "airport_code").filter(held).groupBy("arrive_date", "airport_code").agg(
+        F.count(F.lit(1)).alias("sites"), F.min_by(site, "ident").alias("site")
+    )
+    return rows.join(found, ["arrive_date", "airport_code"], "left").select(
+        "cic_id", "arrive_date", "airport_code", F.coalesce("sites", F.lit(0)).cast("long").alias("sites"), "site.*"
+    )
+
+
+def fact_airport_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return airports_as_of(build_fact(read_raw(spark, folder, "arrivals")), dim_airports_history(spark, folder))
+
+
+FACT_AIRPORT_AS_OF_SQL = f"""
+WITH fact AS ({FACT_IMMIGRATION_SQL}), versions AS ({DIM_AIRPORTS_HISTORY_SQL}),
+found AS (
+  SELECT day.arrive_date, day.airport_code, ident, airport_name, airport_type, valid_from,
+         count(*) OVER (PARTITION BY day.arrive_date, day.airport_code) AS sites
+  FROM (SELECT DISTINCT arrive_date, airport_code FROM fact) AS day
+  JOIN versions ON versions.airport_code = day.airport_code
+   AND (valid_from IS NULL OR valid_from <= arrive_date) AND (valid_to IS NULL OR arrive_date < valid_to)
+  QUALIFY row_number() OVER (PARTITION BY day.arrive_date, day.airport_code ORDER BY ident) = 1)
+SELECT cic_id, fact.arrive_date, fact.airport_code, coalesce(sites, 0) AS sites, ident, airport_name, airport_type, valid_from
+FROM fact LEFT JOIN found ON found.arrive_date = fact.arrive_date AND found.airport_code = fact.airport_code
+"""
+
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 COORDINATES = rf"^ *({NUMBER}) *, *({NUMBER}) *\z"
 
