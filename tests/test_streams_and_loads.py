@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.functions import sas_date
 from starhouse.plans import codes, delivery, labels, loads, presence, warehouse
 from starhouse.plans.warehouse import ARRIVALS_CSV_SCHEMA, FACT_SCHEMA
 from starhouse.sources.delivered import parse_delimited
@@ -39,7 +40,7 @@ PORTS = "city_airport_code string, city_name string"
 
 
 @pytest.mark.parametrize("job", [streams.ingest_arrivals, streams.count_daily_arrivals,
-                                 streams.count_punctual_arrivals, streams.monitor_quality])
+                                 streams.count_punctual_arrivals, streams.match_departures, streams.monitor_quality])
 def test_start_without_files_gives_an_empty_table(spark, scratch, job):
     os.makedirs(f"{scratch}/in")
     more = {"ports": spark.createDataFrame([], PORTS)} if job is streams.monitor_quality else {}
@@ -101,6 +102,60 @@ def test_late_rows_are_reported_not_counted(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/late_rows").count() == 3
 
 
+def plain_matches(files: list[list[dict]], days: int) -> set[tuple]:
+    """Arrivals with their first departure in time, one file after the other."""
+    arrived, departures, latest, wait = set(), [], None, dt.timedelta(days)
+    for rows in files:
+        limit = latest and latest - wait
+        for r in rows:
+            if limit and r["on"] and r["on"] < limit:
+                continue
+            if r["on"]:
+                arrived.add((r["cicid"], r["on"]))
+            if r["left"]:
+                departures.append((r["cicid"], r["left"], limit))
+        latest = max([latest, *[r["on"] for r in rows]], key=lambda d: d or dt.date.min)
+    out, by_id = set(), {}
+    for i, left, limit in departures:
+        by_id.setdefault(i, []).append((left, limit))
+    for i, on in arrived:
+        found = [left for left, limit in by_id.get(i, []) if on <= left <= on + wait and not (limit and on < limit)]
+        out.add((i, on, min(found, default=None), "departed" if found else "no_departure" if on < latest - wait else "open"))
+    return out
+
+
+def test_departures_are_matched_over_runs(spark, scratch):
+    def row(cicid, on, left=None):
+        return {"cicid": cicid, "on": on and dt.date.fromisoformat(on), "left": left and dt.date.fromisoformat(left)}
+
+    files = [
+        [row(1.0, "2016-01-05"), row(2.0, "2016-01-06", "2016-01-06"), row(3.0, "2016-01-07", "2016-01-01"), row(4.0, "2016-01-25")],
+        [row(1.0, "2016-01-20", "2016-01-16"), row(1.0, "2016-01-15", "2016-01-15"), row(5.0, "2016-01-14", "2016-01-20"),
+         row(4.0, None, "2016-02-04"), row(4.0, None, "2016-02-03"), row(6.0, "2016-02-20"), row(6.0, "2016-02-20")],
+        [row(6.0, "2016-02-21", "2016-03-02"), row(4.0, "2016-03-01", "2016-02-02"), row(7.0, None, "2016-03-01")],
+    ]
+    src, root = f"{scratch}/in", f"{scratch}/out"
+    for month, rows in enumerate(files, 1):
+        raw = [{"cicid": r["cicid"], "i94yr": 2016.0, "i94mon": float(month), "arrdate": r["on"] and sas(str(r["on"])),
+                "depdate": r["left"] and sas(str(r["left"]))} for r in rows]
+        land(arrivals(spark, raw), src, f"m{month}")
+        for _ in range(2):  # the second run finds no new file
+            got = streams.match_departures(spark, src, root, ARRIVALS_CSV_SCHEMA, max_wait_days=10).collect()
+            assert len(got) == len(set(got)) and {tuple(r) for r in got} == plain_matches(files[:month], 10)
+    assert {r[3] for r in got} == {"departed", "no_departure", "open"}
+    at_once = streams.match_departures(spark, src, f"{scratch}/at_once", ARRIVALS_CSV_SCHEMA, max_wait_days=10)
+    assert {tuple(r) for r in at_once.collect()} == plain_matches(files, 10)
+    assert spark.read.parquet(f"{root}/late_rows").count() == 1
+
+
+def test_departures_of_stored_arrivals(spark, sf001):
+    files = {}
+    for r in read_raw(spark, sf001, "arrivals").select("i94mon", "cicid", sas_date("arrdate").alias("on"), sas_date("depdate").alias("left")).collect():
+        files.setdefault(r.i94mon, []).append(r.asDict())
+    got = streams.arrivals_stream_departure_match(spark, sf001).collect()
+    assert {tuple(r) for r in got} == plain_matches([files[m] for m in sorted(files)], 90) and len(got) == len(set(got))
+
+
 def test_merge_counts_and_corrected_batches(spark, scratch):
     def batch(rows):
         return spark.createDataFrame([(i, None, None, p) + (None,) * 11 for i, p in rows], FACT_SCHEMA)
