@@ -4,6 +4,7 @@ reported count is the full count. ``passed`` always means zero violations."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,13 +79,24 @@ def duplicate_check(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def reference_count(table: str, fact: DataFrame, dim: DataFrame, fk: Column, fk_name: str, pk: str) -> DataFrame:
-    """One 'reference' row: fact rows whose key is NULL or has no dimension match."""
-    return check_references(fact, dim, fk, pk).agg(F.count(F.lit(1)).alias("violations")).select(
+def reference_counts(table: str, fact: DataFrame, references: list[tuple[DataFrame, Column, str, str]]) -> DataFrame:
+    """One 'reference' row per key: fact rows whose key is NULL or has no dimension match.
+
+    ``references`` lists each dimension, the fact's key, its name and the dimension's key.
+    All keys are counted by value in one pass over the fact; only distinct values are joined.
+    """
+    keys = F.array(*[F.struct(F.lit(name).alias("column_name"), fk.cast("string").alias("key")) for _, fk, name, _ in references])
+    counts = fact.select(F.inline(keys)).groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("n"))
+    known = reduce(DataFrame.unionByName, [
+        dim.select(F.lit(name).alias("column_name"), _ref(pk).cast("string").alias("key")) for dim, _, name, pk in references
+    ]).distinct()
+    missed = counts.join(known, ["column_name", "key"], "left_anti").groupBy("column_name").agg(F.sum("n").alias("n"))
+    names = fact.sparkSession.range(1).select(F.explode(F.array(*[F.lit(name) for _, _, name, _ in references])).alias("column_name"))
+    return names.join(missed, "column_name", "left").select(
         F.lit(table).alias("table_name"),
         F.lit("reference").alias("check"),
-        F.lit(fk_name).alias("column_name"),
-        "violations",
+        "column_name",
+        F.coalesce("n", F.lit(0)).alias("violations"),
         F.lit(False).alias("_lenient"),
     )
 
@@ -107,9 +119,10 @@ def quality_report(
     tables: Mapping[str, DataFrame],
     schemas: Mapping[str, StructType] | None = None,
     required: Mapping[str, tuple] | None = None,
-    references: list[tuple[str, DataFrame, DataFrame, Column, str, str]] = (),
+    references: Mapping[str, list[tuple[DataFrame, Column, str, str]]] | None = None,
 ) -> DataFrame:
-    """Missing, type and duplicate checks on every table, plus the given reference checks.
+    """Missing, type and duplicate checks on every table, plus the reference checks
+    given per table, as ``reference_counts`` takes them.
 
     ``required`` lists, per table, the columns where a missing value fails the check;
     elsewhere missing values are reported but pass.
@@ -118,6 +131,6 @@ def quality_report(
     for name, df in tables.items():
         parts.append(column_checks(name, df, (schemas or {}).get(name), (required or {}).get(name, ())))
         parts.append(duplicate_check(name, df))
-    for ref in references:
-        parts.append(reference_count(*ref))
+    for name, listed in (references or {}).items():
+        parts.append(reference_counts(name, tables[name], listed))
     return finish_report(parts)

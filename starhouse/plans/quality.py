@@ -16,17 +16,16 @@ from starhouse.sources.workspace import work_folder
 REQUIRED = {"fact_immigration_table": ("cic_id", "arrive_date", "admission_id_number")}
 
 
-def reference_checks(tables: dict[str, DataFrame]) -> list:
+def reference_checks(tables: dict[str, DataFrame]) -> dict[str, list]:
     """The fact's four foreign keys against their dimensions."""
     fact = tables["fact_immigration_table"]
-    t = "fact_immigration_table"
-    return [
-        (t, fact, tables["dimension_arrival_date_table"], fact["arrive_date"], "arrive_date", "arrival_date"),
-        (t, fact, tables["dimension_airports_table"], fact["airport_code"], "airport_code", "airport_code"),
-        (t, fact, tables["dimension_demographics_table"], fact["state_code"], "state_code", "state_code"),
-        (t, fact, tables["dimension_countries_temperature_table"],
+    return {"fact_immigration_table": [
+        (tables["dimension_arrival_date_table"], fact["arrive_date"], "arrive_date", "arrival_date"),
+        (tables["dimension_airports_table"], fact["airport_code"], "airport_code", "airport_code"),
+        (tables["dimension_demographics_table"], fact["state_code"], "state_code", "state_code"),
+        (tables["dimension_countries_temperature_table"],
          whole_number_text(fact["origin_country_code"]), "origin_country_code", "country_code"),
-    ]
+    ]}
 
 
 def report_on(tables: dict[str, DataFrame]) -> DataFrame:

@@ -54,6 +54,7 @@ def parse_delimited(files: DataFrame, schema: StructType, sep: str = ",") -> Dat
         records.select(header.alias("header"), "records")
         .select("header", F.posexplode("records").alias("line", "record"))
         .filter("line > 0")
+        .hint("rebalance")  # a large file's records spread over tasks before their fields are parsed
         .select("header", split_fields(F.col("record"), sep).alias("fields"))
     )
     # A name that the header lacks has position 0, and no field lies at index -1.

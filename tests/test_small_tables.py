@@ -3,8 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from starhouse.operators import profile, quality
 from starhouse.plans import airports, arrivals, codes, models, profiles, records, temperatures, warehouse
+from starhouse.sources.raw import read_raw
 from starhouse.plans.warehouse import AIRPORTS_CSV_SCHEMA, ARRIVALS_CSV_SCHEMA, TEMPERATURES_CSV_SCHEMA
 
 LABELS = """
@@ -147,3 +150,27 @@ def test_climate_clusters_of_fewer_cities_than_clusters(spark):
     assert {r.City: (r.cluster, r.annual_mean, r.annual_range) for r in got} == {
         "Cold": (0, -13.5, 11.0), "Warm": (1, 26.5, 11.0), "Short": (None, None, 0.0),
     }
+
+
+def test_column_info(spark):
+    frame = spark.createDataFrame([(1, float("nan"), None), (2, 1.5, ""), (3, None, "x")], "a int, `b c` double, d string")
+    want = [("t", 1, "a", "int", True, 3), ("t", 2, "b c", "double", True, 1), ("t", 3, "d", "string", True, 2)]
+    assert rows(profile.column_info({"t": frame})) == want
+    assert [r[-1] for r in rows(profile.column_info({"t": frame.limit(0)}))] == [0, 0, 0]
+
+
+def test_quartiles_of_sketches_and_raw_profile(spark, folder):
+    values = spark.range(1, 1001).select(F.col("id").cast("double").alias("v"), F.lit(None).cast("int").alias("none"))
+    got = {r[1]: tuple(r)[2:] for r in profile.describe_numeric({"t": values}, exact=False).collect()}
+    assert got["v"][0] == 1000 and got["v"][1] == 500.5 and got["none"] == (0, *[None] * 7)
+    assert all(abs(v - want) <= 1 for v, want in zip(got["v"][4:7], (250, 500, 750)))
+    by_column = {(r.table_name, r.column_name): r for r in profile.raw_profile({"arrivals": read_raw(spark, folder, "arrivals")}).collect()}
+    visa, departed = by_column["arrivals", "i94visa"], by_column["arrivals", "depdate"]
+    assert (visa.rows, visa.missing, visa.distinct_values, visa.min, visa.max) == (6, 0, 2, 1.0, 2.0)
+    assert (departed.missing, departed.distinct_values) == (3, 3)
+
+
+def test_references_of_an_empty_fact(spark):
+    fact, dim = spark.createDataFrame([], "k string"), spark.createDataFrame([("a",)], "p string")
+    got = quality.reference_counts("f", fact, [(dim, fact["k"], "k", "p")]).collect()
+    assert [tuple(r) for r in got] == [("f", "reference", "k", 0, False)]
