@@ -181,15 +181,17 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal values in ``text`` replaced and their number in
     ``n_values``. Other columns pass through; a null text stays null with 0 values."""
     rest = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_values")]
-    text = F.col("text")
+    text, values = F.col("text"), "_values"
+    while values in documents.columns:
+        values += "_"
     found = bind(F.regexp_extract_all(text, F.lit(ANY), 0), lambda m: F.transform(m, lambda v: F.struct(v.alias("old"), pseudonym(key, v).alias("new"))))
-    marked = documents.select(*rest, text, F.when(text.rlike(ANY), found).alias("_values"))
+    marked = documents.select(*rest, text, F.when(text.rlike(ANY), found).alias(values))
     pieces = F.zip_with(
-        F.split(text, ANY, -1), F.transform("_values", lambda v: v["new"]), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
+        F.split(text, ANY, -1), F.transform(values, lambda v: v["new"]), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
     )
-    changed = F.filter("_values", lambda v: v["old"] != v["new"])
+    changed = F.filter(values, lambda v: v["old"] != v["new"])
     return marked.select(
-        *rest, F.when(F.col("_values").isNull(), text).otherwise(F.array_join(pieces, "")).alias("text"),
+        *rest, F.when(F.col(values).isNull(), text).otherwise(F.array_join(pieces, "")).alias("text"),
         F.coalesce(F.size(changed), F.lit(0)).cast("long").alias("n_values"),
     )
 

@@ -2,10 +2,12 @@
 
 Fixed rules drop texts that are very short or mostly repetition. The rest is judged by four
 transformed statistics: length, word length, share of symbols and share of distinct words.
-Each language and source gets a minimum-covariance-determinant estimate: starting from
-medians, the mean and covariance are taken again and again from the three quarters of
-documents nearest to the last estimate. Groups borrow from their language, so that small
-ones are not judged by a few rows. A document is rejected by its Mahalanobis distance.
+Each language and source gets a minimum-covariance-determinant estimate: the mean and
+covariance of those three quarters of its documents whose covariance has the smallest
+determinant. They are sought from several starts. Each takes the documents nearest to the last
+estimate again and again, which never enlarges the determinant, until it stays; the start
+with the smallest one wins. Groups borrow from their language, so that small ones are not
+judged by a few rows. A document is rejected by its Mahalanobis distance.
 
 Everything is a column expression or a grouped aggregate; no group is gathered anywhere.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,10 @@ LEAST_WORDS = 10
 MOST_REPEATED = 20  # per cent of the words
 FEATURES = ("length", "word_length", "symbols", "variety")
 NEAREST = 0.75  # share of documents that an estimate rests on
-STEPS = 3
+GROUP = ["lang", "source", "start"]
+STARTS = 10
+FIRST = 0.3  # share of documents that a start takes
+STABLE = 0.001  # share by which a determinant must still shrink for another step
 BORROWED = 50.0  # documents' worth of the language's estimate in each source's
 LEAST_DEVIATION = 0.1  # of a feature; keeps a statistic that hardly varies from deciding alone
 REJECTED = 1e-9  # share of a normal population beyond the limit
@@ -86,8 +92,9 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance for each language and source in ``rows``,
-    shrunk towards the language. Both levels are grouped aggregates."""
+    """Mean and Cholesky factor of the covariance for each language, source and start in
+    ``rows``, shrunk towards the language, and the determinant's square root. Both levels are
+    grouped aggregates."""
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 
     def moments(level: str) -> list[Column]:
@@ -95,23 +102,24 @@ def _estimate(rows: DataFrame) -> DataFrame:
             F.avg(x).alias(f"{level}_m{i}") for i, x in enumerate(FEATURES)
         ] + [F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"{level}_c{i}{j}") for i, j in pairs]
 
-    both = rows.groupBy("lang", "source").agg(*moments("s")).join(rows.groupBy("lang").agg(*moments("l")), "lang")
+    both = rows.groupBy(*GROUP).agg(*moments("s")).join(rows.groupBy("lang", "start").agg(*moments("l")), ["lang", "start"])
     weight = F.col("s_n") / (F.col("s_n") + BORROWED)
     mean = lambda name: weight * F.col(f"s_{name}") + (1 - weight) * F.col(f"l_{name}")
     floor = LEAST_DEVIATION**2
     both = both.select(
-        "lang", "source", *[mean(f"m{i}").alias(f"m{i}") for i in range(len(FEATURES))],
+        *GROUP, *[mean(f"m{i}").alias(f"m{i}") for i in range(len(FEATURES))],
         *[(mean(f"c{i}{j}") + (floor if i == j else 0)).alias(f"c{i}{j}") for i, j in pairs],
     )
     for i, j in pairs:  # row by row, each entry from those before it
         rest = F.col(f"c{i}{j}") - sum((F.col(f"f{i}{k}") * F.col(f"f{j}{k}") for k in range(j)), F.lit(0.0))
         both = both.withColumn(f"f{i}{j}", F.sqrt(F.greatest(rest, F.lit(floor / 4))) if i == j else rest / F.col(f"f{j}{j}"))
-    return both.drop(*[f"c{i}{j}" for i, j in pairs])
+    root = reduce(Column.__mul__, [F.col(f"f{i}{i}") for i in range(len(FEATURES))])
+    return both.drop(*[f"c{i}{j}" for i, j in pairs]).withColumn("determinant", root)
 
 
-def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def _distances(rows: DataFrame, estimates: DataFrame, group: list[str]) -> DataFrame:
     """``rows`` with their squared Mahalanobis ``distance`` from their group's estimate."""
-    joined = rows.join(estimates, ["lang", "source"])
+    joined = rows.join(estimates, group)
     for i, x in enumerate(FEATURES):
         rest = F.col(x) - F.col(f"m{i}") - sum((F.col(f"f{i}{k}") * F.col(f"y{k}") for k in range(i)), F.lit(0.0))
         joined = joined.withColumn(f"y{i}", rest / F.col(f"f{i}{i}"))
@@ -119,6 +127,35 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, distance.alias("distance"))
 
 
+def smallest_determinants(rows: DataFrame) -> DataFrame:
+    """The minimum-covariance-determinant estimate of each language and source in ``rows``.
+
+    The starts take the documents nearest to the medians, by summed and by greatest deviation
+    of a feature, and random thirds of the group.
+    """
+    middle = rows.groupBy("lang", "source").agg(*[F.percentile_approx(x, 0.5).alias(f"mid_{x}") for x in FEATURES])
+    off = [F.abs(F.col(x) - F.col(f"mid_{x}")) for x in FEATURES]
+    drawn = [(F.pmod(F.xxhash64(*FEATURES, F.lit(k)), F.lit(3)) != 0).cast("double") for k in range(STARTS - 2)]
+    starts = [reduce(Column.__add__, off), F.greatest(*off), *drawn]
+    near = rows.join(middle, ["lang", "source"]).select(
+        *rows.columns, F.posexplode(F.array(*starts)).alias("start", "distance")
+    )
+    every = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))))
+
+    def estimate(measured: DataFrame, share: float) -> DataFrame:
+        limits = measured.groupBy(*GROUP).agg(F.percentile_approx("distance", share).alias("limit"))
+        return stored(_estimate(measured.join(limits, GROUP).filter("distance <= limit")), "quality")
+
+    last, shrinks = estimate(_distances(every, estimate(near, FIRST), GROUP), NEAREST), True
+    while shrinks:
+        new = estimate(_distances(every, last, GROUP), NEAREST)
+        before = last.select(*GROUP, F.col("determinant").alias("before"))
+        shrinks = not new.join(before, GROUP).filter(F.col("determinant") < (1 - STABLE) * F.col("before")).isEmpty()
+        last = new
+    smallest = F.min_by(F.struct(*[c for c in last.columns if c not in GROUP]), "determinant")
+    return last.groupBy("lang", "source").agg(smallest.alias("e")).select("lang", "source", "e.*")
+
+
 def chi_square_limit(tail: float) -> float:
     """The value that a chi-square variable of four degrees exceeds with probability ``tail``."""
     low, high = 0.0, 1000.0
@@ -148,19 +185,11 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         "quality",
     )
     judged = measured.filter("NOT base_failed").select("lang", "source", *FEATURES)
-    groups = judged.groupBy("lang", "source")
-    middle = groups.agg(*[F.percentile_approx(x, 0.5).alias(f"mid_{x}") for x in FEATURES])
-    near = judged.join(middle, ["lang", "source"])
-    off = sum((F.abs(F.col(x) - F.col(f"mid_{x}")) for x in FEATURES[1:]), F.abs(F.col(FEATURES[0]) - F.col(f"mid_{FEATURES[0]}")))
-    near = near.select(*judged.columns, off.alias("distance"))
-    for _ in range(STEPS):
-        limits = near.groupBy("lang", "source").agg(F.percentile_approx("distance", NEAREST).alias("limit"))
-        core = near.join(limits, ["lang", "source"]).filter("distance <= limit")
-        estimates = stored(_estimate(core), "quality")
-        near = _distances(judged, estimates)
+    estimates = stored(smallest_determinants(judged), "quality")
+    near = _distances(judged, estimates, ["lang", "source"])
     # The core's covariance is too small for all rows; medians put the scale right.
     scale = near.groupBy("lang").agg((F.percentile_approx("distance", 0.5) / chi_square_limit(0.5)).alias("scale"))
-    final = _distances(measured, estimates).join(scale, "lang")
+    final = _distances(measured, estimates, ["lang", "source"]).join(F.broadcast(scale), "lang")  # a row per language
     distance = F.when(~F.col("base_failed"), F.col("distance") / F.greatest("scale", F.lit(1.0)))
     outside = measured.join(estimates, ["lang", "source"], "left_anti").withColumn("distance", F.lit(None).cast("double"))
     return final.withColumn("distance", distance).drop("scale").unionByName(outside).select(

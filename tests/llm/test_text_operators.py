@@ -273,3 +273,32 @@ def test_perplexity_tells_junk(spark, nothing):
     assert perplexity.classify_quality(nothing, trusted).count() == 0
 
 
+def plain_smallest_determinant(rows, size):
+    """The least determinant of a covariance over all parts of the rows."""
+    import numpy as np
+
+    return min(np.linalg.det(np.cov(np.array(part).T, bias=True)) for part in itertools.combinations(rows, size))
+
+
+def test_smallest_determinants(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BORROWED", 0.0)
+    monkeypatch.setattr(quality, "LEAST_DEVIATION", 1e-6)
+    rng, rows = random.Random(6), []
+    for source in range(6):
+        far = [rng.choice([-1, 1]) * rng.uniform(6, 30) for _ in quality.FEATURES]
+        for i in range(16):  # up to four of sixteen lie apart, together
+            rows.append(("en", str(source), *[rng.gauss(0, 1 + k) + (f if i < source % 5 else 0) for k, f in enumerate(far)]))
+    frame = spark.createDataFrame(rows, ["lang", "source", *quality.FEATURES])
+    got = {r.source: r.determinant**2 for r in quality.smallest_determinants(frame).collect()}
+    best = {source: plain_smallest_determinant([r[2:] for r in rows if r[1] == source], 12) for source in got}
+    assert all(best[s] * 0.999 <= got[s] <= best[s] * 1.5 for s in got), {s: got[s] / best[s] for s in got}
+    assert quality.smallest_determinants(frame.limit(0)).count() == 0
+
+
+def test_columns_that_clash_stay(spark):
+    frame = spark.createDataFrame([(1, "mail jo.doe@example.com", 5, 7, 3)], "doc_id long, text string, spans int, _values int, n_chars long")
+    row = pseudonyms.pseudonymize(frame, "key").first()
+    assert (row.spans, row._values, row.n_values) == (5, 7, 1)
+    assert corpus_pipeline.mask_secrets(spark, frame, "").collect() == frame.collect()
+    secret = frame.withColumn("text", F.lit("password=abcdef123"))  # made up
+    assert tuple(corpus_pipeline.mask_secrets(spark, secret, "").first()) == (1, "[SECRET]", 5, 7, 8)
