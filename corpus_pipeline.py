@@ -50,10 +50,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets masked in their texts."""
-    masked = scan_secrets(docs)
-    return masked.withColumn(
-        "n_chars", F.when(F.size("spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    ).select(*docs.columns)
+    # The other columns travel as one, so that none clashes with what the scan adds.
+    rest = [c for c in docs.columns if c != "text"]
+    masked = scan_secrets(docs.select(F.struct(*rest).alias("rest"), "text"))
+    size = F.length("text").cast(docs.schema["n_chars"].dataType)
+    columns = {c: F.col("rest")[c] for c in rest} | {"text": F.col("text")}
+    columns["n_chars"] = F.when(F.size("spans") > 0, size).otherwise(columns["n_chars"])
+    return masked.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
