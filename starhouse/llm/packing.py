@@ -205,7 +205,8 @@ def packed_pieces(documents: DataFrame, tokenizer: str, weights: dict[str, float
     ``documents`` has ``doc_id, text, source``; other columns are ignored. ``tokenizer`` is
     the path of a tokenizer file that drops white space, present on every executor.
     Every token is packed, so by default each source's target share is its share of all
-    tokens; ``weights`` sets other relative shares, held while a source lasts. A null text
+    tokens; ``weights`` sets other relative shares, held while a source lasts;
+    sources that it leaves out come after the others. A null text
     is the end id alone, a null source is a source of its own, and repeated rows are packed
     as often as they occur.
     """
@@ -219,7 +220,8 @@ def packed_pieces(documents: DataFrame, tokenizer: str, weights: dict[str, float
     buckets = max(1, -(-total // BUCKET_TOKENS))
     dealt = tokens.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "doc_tokens", "source"), F.lit(buckets)))
     counts = dealt.groupBy("bucket", "source").agg(F.sum("doc_tokens").alias("n"))
-    weight = F.create_map(*[F.lit(x) for kv in (weights or {}).items() for x in kv])[F.col("source")] if weights else None
+    parts = [F.lit(x) for source, part in (weights or {}).items() for x in (source, part / sum(weights.values()))]
+    weight = F.create_map(*parts)[F.col("source")] if weights else None
     shares = counts.groupBy("source").agg(F.sum("n").alias("all_n")).select(
         "source", (F.coalesce(weight, F.lit(0.0)) if weights else F.col("all_n") / total).alias("share")
     )
