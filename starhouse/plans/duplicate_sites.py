@@ -34,8 +34,8 @@ def located(sites: DataFrame) -> DataFrame:
 def duplicate_sites(sites: DataFrame) -> DataFrame:
     """``(ident, other_ident, distance_km, score, probability)`` of probable duplicates.
 
-    Sites are compared with those in the same or a neighbouring cell of a grid of
-    ``APART_KM``. How name, distance, codes, type and municipality agree is weighed by how
+    Sites are compared within the cells of a grid: each lies in one cell, and is also set
+    beside the sites of all cells that it is within ``APART_KM`` of. How name, distance, codes, type and municipality agree is weighed by how
     often they do among matches and among others, which the pairs themselves tell. Sites
     that are equal in all this are not compared with each other: each is paired with the
     first of them, with probability 1, and only that one with the rest.
@@ -45,17 +45,15 @@ def duplicate_sites(sites: DataFrame) -> DataFrame:
     equal = places.groupBy(*COMPARED).agg(F.min("ident").alias("first_ident"), F.count(F.lit(1)).alias("n"))
     single = equal.withColumnRenamed("first_ident", "ident").drop("n").checkpoint()
 
-    def cell(axis: str, shift: Column) -> Column:
-        return (F.floor(F.col(axis) / APART_KM) + shift).cast("int")
-
-    steps = F.explode(F.array(*[F.lit(k) for k in (-1, 0, 1)]))
-    zero = F.lit(0)
-    here = single.select("*", *[cell(a, zero).alias(f"c{a}") for a in "xyz"])
-    around = single.withColumn("i", steps).withColumn("j", steps).withColumn("k", steps).select(
-        *[F.col(c).alias(f"other_{c}") for c in single.columns], *[cell(a, F.col(s)).alias(f"c{a}") for a, s in zip("xyz", "ijk", strict=True)]
-    )
+    # A stretch of twice APART_KM around a site touches two cells of that width on each axis.
+    here = single.select("*", *[F.floor(F.col(a) / (2 * APART_KM)).cast("int").alias(f"c{a}") for a in "xyz"])
+    around = single.select(*[F.col(c).alias(f"other_{c}") for c in single.columns])
+    for a in "xyz":
+        first = F.floor(F.col(f"other_{a}") / (2 * APART_KM) - 0.5).cast("int")
+        around = around.withColumn(f"c{a}", F.explode(F.array(first, first + 1)))
     distance = F.sqrt(reduce(Column.__add__, [(F.col(a) - F.col(f"other_{a}")) ** 2 for a in "xyz"]))
-    pairs = here.join(around, ["cx", "cy", "cz"]).filter("ident < other_ident").withColumn("distance_km", distance).filter(
+    # Both sides grow with the sites, but small files make them look fit for a broadcast.
+    pairs = here.join(around.hint("merge"), ["cx", "cy", "cz"]).filter("ident < other_ident").withColumn("distance_km", distance).filter(
         F.col("distance_km") <= APART_KM
     )
 
@@ -74,7 +72,7 @@ def duplicate_sites(sites: DataFrame) -> DataFrame:
     })
     columns = ["ident", "other_ident", "distance_km", "score", "probability"]
     null_safe = reduce(Column.__and__, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in COMPARED])
-    copies = equal.filter("n > 1").alias("b").join(places.alias("a"), null_safe).filter("a.ident <> b.first_ident").select(
+    copies = equal.filter("n > 1").alias("b").join(places.alias("a").hint("merge"), null_safe).filter("a.ident <> b.first_ident").select(
         F.col("b.first_ident").alias("ident"), F.col("a.ident").alias("other_ident"), F.lit(0.0).alias("distance_km"),
         F.lit(None).cast("double").alias("score"), F.lit(1.0).alias("probability"),
     )

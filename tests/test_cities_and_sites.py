@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse.plans import cities, duplicate_sites, forecasts
 from starhouse.plans.labels import port_lookup
@@ -86,3 +87,11 @@ def test_planted_duplicate_sites_are_found(spark):
     found -= {("A0000", "C1"), ("A0000", "C2")}
     assert len(found & planted) >= 0.95 * len(planted) and len(found - planted) <= 0.05 * len(planted)
     assert duplicate_sites.duplicate_sites(frame.limit(0)).count() == 0
+
+
+def test_sites_are_not_broadcast(spark):
+    rows = [(f"S{i}", "Made up", f"{i / 100}, 50.0") for i in range(300)]
+    named = spark.createDataFrame(rows, "ident string, name string, coordinates string")
+    sites = named.select("*", *[F.lit(None).cast("string").alias(c) for c in ("type", "municipality", "iata_code", "local_code", "gps_code")])
+    plan = duplicate_sites.duplicate_sites(sites)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
