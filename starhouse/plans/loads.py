@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.latest import latest_per_key
@@ -21,36 +22,50 @@ from starhouse.sources.workspace import work_folder
 # Stored change sets: the fact columns plus the order of the batch that wrote the row.
 STORE_SCHEMA = StructType(FACT_SCHEMA.fields + [StructField("batch_order", IntegerType(), True)])
 
+STATUSES = ("inserted", "updated", "unchanged")
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, order: int) -> dict:
-    """Merge one batch of fact rows (one per ``cic_id``) into the stored fact table.
 
+def merge_batches(spark: SparkSession, store: str, batches: DataFrame, orders: Sequence[int]) -> dict[int, dict]:
+    """Merge batches of fact rows into the stored fact table, each after those of a lower order.
+
+    ``batches`` has the fact columns and ``batch_order``, with one row per ``cic_id`` in a batch.
     ``<store>/batch_order=<k>`` holds all rows of batch k, and a record's current row is the
     one from its latest batch. A batch is compared with the table as it stood before it
-    (batches with a lower order). A rerun replaces the batch's own folder: the same rows
+    (batches with a lower order). A rerun replaces the batches' own folders: the same rows
     change nothing, and a corrected batch leaves none of its earlier rows, even when it is
-    empty or now changes nothing. Returns the inserted, updated and unchanged counts.
+    empty or now changes nothing. Returns the inserted, updated and unchanged counts by order.
+
+    All versions of a record are brought together once, however many batches there are.
     """
-    stored = read_or_empty(spark, store, STORE_SCHEMA).filter(F.col("batch_order") < order)
-    prior = (
-        stored.join(batch.select("cic_id"), stored["cic_id"].eqNullSafe(batch["cic_id"]), "left_semi")
-        .groupBy("cic_id")
-        .agg(F.max_by(F.struct(*FACT_COLUMNS), F.col("batch_order")).alias("_r"))
-        .select("_r.*", F.lit(True).alias("_stored"))
-    )
-    b = batch.alias("b")
-    p = prior.alias("p")
-    joined = b.join(p, F.col("b.cic_id").eqNullSafe(F.col("p.cic_id")), "left")
-    same = reduce(lambda x, y: x & y, [F.col(f"b.{c}").eqNullSafe(F.col(f"p.{c}")) for c in FACT_COLUMNS])
-    status = F.when(F.col("_stored").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
-    judged = joined.select(*[F.col(f"b.{c}").alias(c) for c in FACT_COLUMNS], status.alias("_status"))
-    # The counts are observed while the rows are written: one pass over the batch.
-    seen = Observation(f"merge_batch_{order}")
-    observed = judged.observe(
-        seen, *[F.count_if(F.col("_status") == s).alias(s) for s in ("inserted", "updated", "unchanged")]
+    versions = batches.select(*FACT_COLUMNS, "batch_order", F.lit(True).alias("_new"))
+    stored = read_or_empty(spark, store, STORE_SCHEMA).filter((F.col("batch_order") < max(orders)) & ~F.col("batch_order").isin(*orders))
+    if not stored.isEmpty():
+        ids = batches.select(F.col("cic_id").alias("_id")).distinct()
+        earlier = stored.join(ids, F.col("cic_id").eqNullSafe(F.col("_id")), "left_semi")
+        versions = versions.unionByName(earlier.withColumn("_new", F.lit(False)))
+    before = F.lag(F.struct(*FACT_COLUMNS)).over(Window.partitionBy("cic_id").orderBy("batch_order"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_before.{c}")) for c in FACT_COLUMNS])
+    status = F.when(F.col("_before").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
+    judged = versions.withColumn("_before", before).filter("_new").select(*FACT_COLUMNS, "batch_order", status.alias("_status"))
+    # The counts are observed while the rows are written: one pass over the batches.
+    seen = Observation(f"merge_batches_{min(orders)}")
+    observed = judged.observe(seen, *[
+        F.count_if((F.col("batch_order") == k) & (F.col("_status") == s)).alias(f"{s}_{k}") for k in orders for s in STATUSES
+    ])
+    (
+        observed.drop("_status").hint("rebalance", "batch_order").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_order").parquet(store)
     )
-    observed.drop("_status").write.mode("overwrite").parquet(f"{store}/batch_order={order}")
-    return dict(seen.get)
+    counts = {k: {s: seen.get[f"{s}_{k}"] for s in STATUSES} for k in orders}
+    for k in orders:
+        if not any(counts[k].values()):
+            spark.createDataFrame([], FACT_SCHEMA).write.mode("overwrite").parquet(f"{store}/batch_order={k}")
+    return counts
+
+
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame, order: int) -> dict:
+    """Merge one batch of fact rows, as ``merge_batches`` does, and return its counts."""
+    return merge_batches(spark, store, batch.withColumn("batch_order", F.lit(order)), [order])[order]
 
 
 def batch_versions(arrivals: DataFrame) -> DataFrame:
@@ -68,25 +83,18 @@ def fact_monthly_merge(spark: SparkSession, folder: str, output_root: str | None
     store = f"{root.rstrip('/')}/fact_changes"
     a = read_raw(spark, folder, "arrivals")
     month = F.nanvl("i94mon", F.lit(None).cast("double")).cast("int")
-    # One pass stages every batch's versions, partitioned by month; each merge then reads
-    # only its own partition instead of scanning all arrivals again.
-    staged_path = f"{root.rstrip('/')}/batch_versions"
-    versions = latest_per_key(a.withColumn("_batch", month), ["_batch", "cicid"], version_order())
-    staged_schema = StructType(FACT_SCHEMA.fields + [StructField("batch_month", IntegerType(), True)])
-    conform_schema(
-        versions.select(*fact_columns(versions), F.col("_batch").alias("batch_month")), staged_schema
-    ).hint("rebalance", "batch_month").write.mode("overwrite").partitionBy("batch_month").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
     months = sorted(
-        (r["batch_month"] for r in staged.select("batch_month").distinct().collect()),
-        key=lambda m: (m is None, m if m is not None else 0),
+        (r["month"] for r in a.select(month.alias("month")).distinct().collect()), key=lambda m: (m is None, m if m is not None else 0)
     )
-    results, rows = [], 0
-    for order, m in enumerate(months):
-        cond = F.col("batch_month").isNull() if m is None else F.col("batch_month") == m
-        counts = merge_batch(spark, store, staged.filter(cond).drop("batch_month"), order)
-        rows += counts["inserted"]
-        results.append((m, counts["inserted"], counts["updated"], counts["unchanged"], rows))
+    place = reduce(lambda rest, k: F.when(month.eqNullSafe(F.lit(months[k])), k).otherwise(rest), range(len(months)), F.lit(None).cast("int"))
+    rows = a.select(*fact_columns(a), place.alias("batch_order"), version_order().alias("_version"))
+    rows = conform_schema(rows, StructType([*STORE_SCHEMA.fields, rows.schema["_version"]]))
+    versions = latest_per_key(rows, ["cic_id", "batch_order"], F.col("_version"), STORE_SCHEMA.names)
+    counts = merge_batches(spark, store, versions, range(len(months))) if months else {}
+    results, total = [], 0
+    for k, m in enumerate(months):
+        total += counts[k]["inserted"]
+        results.append((m, *[counts[k][s] for s in STATUSES], total))
     return spark.createDataFrame(
         results, "batch_month int, inserted long, updated long, unchanged long, table_rows long"
     )

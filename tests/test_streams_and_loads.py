@@ -174,6 +174,18 @@ def test_merge_counts_and_corrected_batches(spark, scratch):
     assert spark.read.parquet(scratch).filter("batch_order = 1").isEmpty()
 
 
+def test_batches_merged_at_once_equal_one_by_one(spark, scratch):
+    rows = [(float(i), k, f"{i * k % 3}") for k in range(4) for i in range(k, 12, k + 1)] + [(None, 0, "A"), (None, 3, "A"), (1.0, 5, "B")]
+    batches = spark.createDataFrame([(i, None, None, p, *[None] * 11, k) for i, k, p in rows], loads.STORE_SCHEMA)
+    one_by_one = {k: loads.merge_batch(spark, f"{scratch}/a", batches.filter(f"batch_order = {k}").drop("batch_order"), k) for k in range(6)}
+    assert loads.merge_batches(spark, f"{scratch}/b", batches, range(6)) == one_by_one
+    assert one_by_one[4] == {"inserted": 0, "updated": 0, "unchanged": 0} and one_by_one[3]["unchanged"] > 0
+    later = {k: one_by_one[k] for k in (2, 4, 5)}  # between stored batches
+    assert loads.merge_batches(spark, f"{scratch}/b", batches.filter("batch_order IN (2, 4, 5)"), [2, 4, 5]) == later
+    a, b = (sorted(map(str, spark.read.parquet(f"{scratch}/{x}").collect())) for x in "ab")
+    assert a == b and len(a) == len(rows)
+
+
 def test_parse_delimited_binds_by_header_and_unquotes(spark):
     schema = "City string, State_Code string, Count int"
     schema = spark.createDataFrame([], schema).schema
