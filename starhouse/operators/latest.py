@@ -1,8 +1,9 @@
 """Latest version per key: one row per key, chosen by an ordering, as a grouped aggregate.
 
-``max_by`` over a struct of the row keeps this a partial-plus-final aggregation: each task
-reduces its rows per key before the shuffle, so repeated keys cost little and no group is
-ever gathered whole.
+Rows are dealt by key before they are grouped. ``max_by`` over a struct of the row needs sorted
+input, and keys rarely repeat much: combining rows before the shuffle would sort each task's
+whole share of the table, only to sort nearly all of it again. Of a key with many rows, a task
+holds the best one so far.
 """
 
 from __future__ import annotations
@@ -23,5 +24,5 @@ def latest_per_key(
     """
     columns = list(columns or df.columns)
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
-    picked = df.groupBy(*keys).agg(F.max_by(row, order).alias("_row"))
+    picked = df.repartition(*keys).groupBy(*keys).agg(F.max_by(row, order).alias("_row"))
     return picked.select("_row.*")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import date_key, iso_week_date, sas_date, strict_date, whole_number_text
 from starhouse.operators import profile, quality
+from starhouse.operators.latest import latest_per_key
 from starhouse.plans.labels import label_catalog, last_per_key
 from starhouse.sources.files import csv_scan, text_scan
+from test_plans import executed
 
 # SAS day number -> (date, ISO week date, quarter, date key)
 SAS_DAYS = [
@@ -154,6 +156,13 @@ def test_duplicates_repeats_and_missing(spark):
     assert profile.repeated_row_count(df).first().repeated_rows == 3
 
 
+def test_versions_are_sorted_after_the_shuffle(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "d")], "k int, v string").repartition(3)
+    newest = latest_per_key(df, ["k"], F.col("v"))
+    assert {tuple(r) for r in newest.collect()} == {(1, "b"), (None, "d")}
+    assert "Sort" not in executed(newest).split("Exchange hashpartitioning")[-1]
+
+
 def test_describe_numeric_fixture(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "x double")
     r = profile.describe_numeric({"t": df}).first()
