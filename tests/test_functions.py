@@ -156,6 +156,12 @@ def test_duplicates_repeats_and_missing(spark):
     assert profile.repeated_row_count(df).first().repeated_rows == 3
 
 
+def test_repeated_rows_are_dealt_before_they_are_grouped(spark):
+    df = spark.createDataFrame(ROWS, "k int, v string").repartition(3)
+    assert profile.repeated_rows(df).count() == 3
+    assert "HashAggregate" not in executed(profile.repeated_rows(df)).split("Exchange hashpartitioning")[-1]
+
+
 def test_versions_are_sorted_after_the_shuffle(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "d")], "k int, v string").repartition(3)
     newest = latest_per_key(df, ["k"], F.col("v"))
