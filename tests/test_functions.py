@@ -156,6 +156,19 @@ def test_duplicates_repeats_and_missing(spark):
     assert profile.repeated_row_count(df).first().repeated_rows == 3
 
 
+def groups_by_hashes(df):
+    shuffles = [line for line in executed(df).splitlines() if "Exchange hashpartitioning" in line]
+    return bool(shuffles) and all("hashpartitioning(_h1#" in line for line in shuffles)
+
+
+def test_repeats_are_counted_without_whole_rows(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), (None, None, float("nan")), (None, None, float("nan")), (None, None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double").repartition(3)
+    counted = profile.repeated_row_count(df)
+    assert counted.first().repeated_rows == 2
+    assert groups_by_hashes(counted)
+
+
 def test_repeated_rows_are_dealt_before_they_are_grouped(spark):
     df = spark.createDataFrame(ROWS, "k int, v string").repartition(3)
     assert profile.repeated_rows(df).count() == 3
