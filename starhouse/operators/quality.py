@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starhouse.functions.codes import is_missing
+from starhouse.operators.profile import repeated_row_count
 
 
 def _ref(name: str) -> Column:
@@ -69,12 +70,11 @@ def column_checks(name: str, df: DataFrame, schema: StructType | None = None, re
 
 def duplicate_check(name: str, df: DataFrame) -> DataFrame:
     """One 'duplicate' row: rows minus distinct rows, NULL equal to NULL."""
-    counted = df.groupBy(*[_ref(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.agg((F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("violations")).select(
+    return repeated_row_count(df).select(
         F.lit(name).alias("table_name"),
         F.lit("duplicate").alias("check"),
         F.lit(None).cast("string").alias("column_name"),
-        "violations",
+        F.col("repeated_rows").alias("violations"),
         F.lit(False).alias("_lenient"),
     )
 

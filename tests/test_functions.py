@@ -169,6 +169,11 @@ def test_repeats_are_counted_without_whole_rows(spark):
     assert groups_by_hashes(counted)
 
 
+def test_duplicate_check_keeps_no_whole_rows(spark):
+    found = quality.duplicate_check("t", spark.createDataFrame(ROWS, "k int, v string").repartition(3))
+    assert found.first().violations == 3 and groups_by_hashes(found)
+
+
 def test_repeated_rows_are_dealt_before_they_are_grouped(spark):
     df = spark.createDataFrame(ROWS, "k int, v string").repartition(3)
     assert profile.repeated_rows(df).count() == 3
