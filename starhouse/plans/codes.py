@@ -17,7 +17,7 @@ from starhouse.plans.warehouse import (
     build_demographics,
     build_fact,
 )
-from starhouse.sources.files import read_or_empty, register_views
+from starhouse.sources.files import register_views
 from starhouse.sources.raw import read_raw
 from starhouse.sources.workspace import work_folder
 
@@ -167,16 +167,16 @@ def validate_arrivals(arrivals: DataFrame, latest: DataFrame, root: str) -> Data
     """Write passing rows to the table ``arrivals_clean`` and failing rows with their reasons
     to ``arrivals_quarantine``; return the latter as ``(cicid, reasons)``.
 
-    Rows are judged once and written in one pass, in one folder per outcome under
-    ``<root>/validated``. Both tables are registered over these folders.
+    Each outcome has a folder under ``<root>/validated`` and is written by itself: a single
+    write into both would first sort all rows by outcome. Both tables are registered over
+    these folders.
     """
     path = f"{root}/validated"
-    judged = validation_failures(arrivals, latest).withColumn(
-        "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
-    )
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    written = read_or_empty(judged.sparkSession, path, judged.schema)
-    clean, quarantine = (written.filter(F.col("outcome") == o).drop("outcome") for o in ("clean", "quarantine"))
+    judged = validation_failures(arrivals, latest)
+    fails = F.size("reasons") > 0
+    for outcome, rows in (("clean", judged.filter(~fails)), ("quarantine", judged.filter(fails))):
+        rows.write.mode("overwrite").parquet(f"{path}/outcome={outcome}")
+    clean, quarantine = (judged.sparkSession.read.schema(judged.schema).parquet(f"{path}/outcome={o}") for o in ("clean", "quarantine"))
     register_views({"arrivals_clean": clean.drop("reasons"), "arrivals_quarantine": quarantine})
     return quarantine.select("cicid", "reasons")
 

@@ -277,3 +277,5 @@ def test_clean_and_quarantine_tables_split_all_rows(spark, sf001, scratch):
     assert clean.columns == raw.columns and clean.count() + failing.count() == raw.count()
     assert clean.filter("cicid IS NULL OR arrdate IS NULL OR depdate < arrdate AND NOT isnan(depdate)").isEmpty()
     assert spark.table("arrivals_quarantine").filter(F.size("reasons") == 0).isEmpty()
+    # Each is written by itself, without sorting all rows by outcome.
+    assert all(os.path.exists(f"{scratch}/validated/outcome={o}/_SUCCESS") for o in ("clean", "quarantine"))
