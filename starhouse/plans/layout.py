@@ -33,8 +33,18 @@ def interleaved(a: Column, b: Column) -> Column:
     return place
 
 
+def with_ranges(df: DataFrame, first: str, second: str) -> DataFrame:
+    """``df`` with the ranges ``_a`` and ``_b`` of its two columns.
+
+    There is one row for each port or date to join with, so these are broadcast: a shuffle
+    would bring all rows of a busy port into one task.
+    """
+    a, b = (F.broadcast(even_ranges(df, c, name)) for c, name in ((first, "_a"), (second, "_b")))
+    return df.join(a, first, "left").join(b, second, "left")
+
+
 def write_by_curve(df: DataFrame, first: str, second: str, path: str) -> None:
-    """Write ``df`` along a Z-order curve over two columns.
+    """Write ``df`` along a Z-order curve over two columns of at most a few million distinct values.
 
     Equal shares of the curve become folders, so each holds a narrow range of both columns
     and the file statistics rule most of them out for a search on either. Inside a file rows
@@ -42,7 +52,7 @@ def write_by_curve(df: DataFrame, first: str, second: str, path: str) -> None:
     the first range. A folder with many rows is split into several files.
     """
     splits = max(LEAST_SPLITS, math.ceil(math.log(max(df.count() / CELL_ROWS, 1), 4)))
-    placed = df.join(even_ranges(df, first, "_a"), first, "left").join(even_ranges(df, second, "_b"), second, "left")
+    placed = with_ranges(df, first, second)
     curve = interleaved(F.coalesce("_a", F.lit(0)), F.coalesce("_b", F.lit(0)))
     (
         placed.withColumn("_curve", curve).withColumn("cell", F.shiftright("_curve", 2 * max(BITS - splits, 0)))
