@@ -83,6 +83,15 @@ def arrivals_running_profile(spark: SparkSession, folder: str, output_root: str
     return running_profile(spark.read.parquet(store))
 
 
+def places_below(cuts: Column, value: Column, most: int) -> Column:
+    """How many of the ascending ``cuts``, ``most`` of them at most, lie below ``value``: found
+    by halving, since there are more cuts the more values there are."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
+    return F.reduce(steps, F.lit(0), lambda found, step: F.when(
+        F.get(cuts, found + step - 1) < value, found + step
+    ).otherwise(found))
+
+
 def file_drift(arrivals: DataFrame) -> DataFrame:
     """How far each column's values shifted from the file before: one row per file but the
     first, and column.
@@ -140,7 +149,7 @@ def file_drift(arrivals: DataFrame) -> DataFrame:
         F.percentile_approx("number", [i / parts for i in range(1, parts)] or [0.5], 10 * parts + 1000).alias("cuts")
     )
     ranged = both.filter("number IS NOT NULL").join(F.broadcast(cuts), "column_name").withColumn(
-        "part", F.size(F.filter("cuts", lambda c: c < F.col("number")))
+        "part", places_below(F.col("cuts"), F.col("number"), parts)
     )
     by_part = Window.partitionBy("file", "column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = ranged.groupBy("file", "column_name", "part").agg(F.sum("new").alias("new"), F.sum("old").alias("old")).select(

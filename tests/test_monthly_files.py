@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse.plans import monthly_files
 from starhouse.sources.raw import read_raw
@@ -72,3 +73,12 @@ def test_drift_of_one_file_or_none(spark, odd):
     arrivals = read_raw(spark, odd, "arrivals")
     assert monthly_files.file_drift(arrivals.filter("i94mon = 1")).count() == 0
     assert monthly_files.file_drift(arrivals.limit(0)).count() == 0
+
+
+def test_ranges_are_found_by_halving(spark):
+    cuts = [-2.0, 0.0, 0.0, 1.5, 7.0]
+    values = [-3.0, -2.0, -1.0, 0.0, 0.5, 1.5, 6.0, 7.0, 8.0]
+    for n in range(1, len(cuts) + 1):
+        df = spark.createDataFrame([(v, cuts[:n]) for v in values], "v double, cuts array<double>")
+        found = df.select(monthly_files.places_below(F.col("cuts"), F.col("v"), n)).collect()
+        assert [r[0] for r in found] == [sum(c < v for c in cuts[:n]) for v in values]
