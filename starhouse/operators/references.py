@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,15 +24,18 @@ def comparable(value: Column, dtype: DataType) -> Column:
 
 
 def column_values(table: str, df: DataFrame) -> DataFrame:
-    """``(table, column, value)`` for every cell of ``df`` that is neither NULL nor NaN."""
-    cells = F.array(*[
-        F.struct(
-            F.lit(f.name).alias("column"),
+    """``(table, column, value)`` for every cell of ``df`` that is neither NULL nor NaN.
+
+    Every column is read by itself, in short code. To take all cells of a wide row apart at
+    once needs code too long for the JVM to compile.
+    """
+    return reduce(DataFrame.unionByName, [
+        df.select(
+            F.lit(table).alias("table"), F.lit(f.name).alias("column"),
             F.when(~is_missing(F.col(f"`{f.name}`"), f.dataType), comparable(F.col(f"`{f.name}`"), f.dataType)).alias("value"),
         )
         for f in df.schema
-    ])
-    return df.select(F.lit(table).alias("table"), F.inline(cells)).filter("value IS NOT NULL")
+    ]).filter("value IS NOT NULL")
 
 
 def column_references(tables: Mapping[str, DataFrame], targets: DataFrame, least: float = 0.95) -> DataFrame:
@@ -57,19 +61,20 @@ def column_references(tables: Mapping[str, DataFrame], targets: DataFrame, least
     # A column paired with itself gives its totals.
     matched = pairs.groupBy("from", "to_table", "to_column").agg(F.sum("n").alias("matched_rows"), F.count(F.lit(1)).alias("matched_values"))
     own = F.struct(F.col("to_table").alias("table"), F.col("to_column").alias("column")) == F.col("from")
-    of_source = Window.partitionBy("from")
-    totals = targets.groupBy(F.col("table").alias("to_table"), F.col("column").alias("to_column")).agg(
-        F.count_distinct("value").alias("to_values")
-    ).unionByName(matched.filter(own).select("to_table", "to_column", F.col("matched_values").alias("to_values")))
+    of_source, of_target = Window.partitionBy("from"), Window.partitionBy("to_table", "to_column")
+    listed = targets.groupBy(F.col("table").alias("to_table"), F.col("column").alias("to_column")).agg(
+        F.count_distinct("value").alias("listed_values")
+    )
     return (
         matched.withColumns({
             "from_rows": F.max(F.when(own, F.col("matched_rows"))).over(of_source),
             "from_values": F.max(F.when(own, F.col("matched_values"))).over(of_source),
+            "own_values": F.max(F.when(own, F.col("matched_values"))).over(of_target),
         })
         .filter((F.col("from.table") != F.col("to_table")) & (F.col("matched_rows") >= least * F.col("from_rows")))
-        .join(totals, ["to_table", "to_column"])
+        .join(listed, ["to_table", "to_column"], "left")
         .select(
             F.col("from.table").alias("from_table"), F.col("from.column").alias("from_column"), "to_table", "to_column",
-            "from_rows", "matched_rows", "from_values", "matched_values", "to_values",
+            "from_rows", "matched_rows", "from_values", "matched_values", F.coalesce("own_values", "listed_values").alias("to_values"),
         )
     )

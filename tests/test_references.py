@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from starhouse.operators.references import column_references
+from starhouse.operators.references import column_references, column_values
 from starhouse.plans import labels, profiles
 from starhouse.sources.raw import PROFILED_TABLES, read_raw
 
@@ -39,3 +39,12 @@ def test_numbers_and_texts(spark):
     none = spark.createDataFrame([], "table string, column string, value string")
     got = {(r.from_column, r.to_column): (r.matched_rows, r.to_values) for r in column_references({"a": a, "b": b}, none).collect()}
     assert got == {("n", "t"): (3, 3), ("t", "n"): (3, 3), ("f", "g"): (3, 2), ("g", "f"): (2, 2)}
+
+
+def test_columns_are_read_one_by_one(spark):
+    wide = spark.createDataFrame([(1.0, "x", None), (2.5, None, 3)], "a double, b string, c int")
+    cells = column_values("wide", wide)
+    assert sorted(tuple(r) for r in cells.collect()) == [
+        ("wide", "a", "\x002.5"), ("wide", "a", "1"), ("wide", "b", "x"), ("wide", "c", "3"),
+    ]
+    assert "Generate" not in cells._jdf.queryExecution().executedPlan().toString()
