@@ -174,3 +174,11 @@ def test_references_of_an_empty_fact(spark):
     fact, dim = spark.createDataFrame([], "k string"), spark.createDataFrame([("a",)], "p string")
     got = quality.reference_counts("f", fact, [(dim, fact["k"], "k", "p")]).collect()
     assert [tuple(r) for r in got] == [("f", "reference", "k", 0, False)]
+
+
+def test_repeats_are_dealt_before_they_are_counted(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a")], "a int, b string")
+    counted = profile.repeated_row_count(df)
+    assert counted.first()[0] == 2
+    below = counted._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(_h1")[1]
+    assert "HashAggregate" not in below
