@@ -241,9 +241,13 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Raw columns that stays are made of: current versions are sorted whole, so no others travel along.
+STAY_SOURCES = ("cicid", "arrdate", "depdate", "i94visa", "visatype")
+
+
 def stay_lengths(arrivals: DataFrame) -> DataFrame:
     """Current records with both dates and a stay of 0 days or more: ``stay`` in days."""
-    fact = build_fact(current_arrivals(arrivals, FACT_SOURCES))
+    fact = build_fact(current_arrivals(arrivals, STAY_SOURCES), STAY_SOURCES)
     stay = F.datediff("departure_date", "arrive_date")
     return fact.select("cic_id", "visa", "visa_type", stay.alias("stay")).filter(F.col("stay") >= 0)
 

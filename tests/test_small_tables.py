@@ -176,6 +176,12 @@ def test_references_of_an_empty_fact(spark):
     assert [tuple(r) for r in got] == [("f", "reference", "k", 0, False)]
 
 
+def test_stays_read_no_other_columns(spark, folder):
+    plan = codes.stay_lengths(read_raw(spark, folder, "arrivals"))._jdf.queryExecution().executedPlan().toString()
+    scan = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in scan.split(",")} == {"cicid", "arrdate", "depdate", "i94visa", "visatype", "dtadfile"}
+
+
 def test_repeats_are_dealt_before_they_are_counted(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a")], "a int, b string")
     counted = profile.repeated_row_count(df)
