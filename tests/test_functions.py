@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.functions import date_key, iso_week_date, sas_date, strict_date, whole_number_text
-from starhouse.operators import profile, quality
+from starhouse.operators import latest, profile, quality
 from starhouse.operators.latest import latest_per_key
 from starhouse.plans.labels import label_catalog, last_per_key
 from starhouse.sources.files import csv_scan, text_scan
@@ -187,6 +187,15 @@ def test_versions_are_sorted_after_the_shuffle(spark):
     assert "Sort" not in executed(newest).split("Exchange hashpartitioning")[-1]
 
 
+def test_tasks_that_sort_versions_grow_in_number(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(latest, "TASK_ROWS", 50)
+    df = spark.range(200 * cores).selectExpr("id % 7000 AS k", "id AS v")
+    newest = latest_per_key(df, ["k"], F.col("v"))
+    assert newest.rdd.getNumPartitions() == 4 * cores
+    assert newest.count() == min(7000, 200 * cores)
+
+
 def test_describe_numeric_fixture(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "x double")
     r = profile.describe_numeric({"t": df}).first()
