@@ -320,6 +320,34 @@ def test_departure_model(spark, sf001, raw):
     assert got.auc >= 0.70
 
 
+def same_features(spark, stays):
+    """Made-up records that differ in nothing but their ids and stays (None: not departed)."""
+    rows = [(float(i), 20454.0, None if d is None else 20454.0 + d, "07012016", 1.0, 2.0, 30.0, 111.0, "AF", None, "B2", "F", "G")
+            for i, d in enumerate(stays)]
+    return spark.createDataFrame(rows, "cicid double, arrdate double, depdate double, dtaddto string, i94mode double, i94visa double, "
+                                 "i94bir double, i94res double, airline string, insnum string, visatype string, gender string, entdepa string")
+
+
+def trained_rows(monkeypatch):
+    """The number and total weight of the rows that each later model is trained on."""
+    seen, fit = [], models.Pipeline.fit
+
+    def watched(pipeline, rows):
+        seen.append(tuple(rows.agg(F.count(F.lit(1)), F.sum("weight")).first()))
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(models.Pipeline, "fit", watched)
+    return seen
+
+
+def test_departure_model_groups_equal_records(spark, monkeypatch):
+    seen = trained_rows(monkeypatch)
+    records = same_features(spark, [None, 5, 9, 12] * 50)
+    got = models.departure_model(records, "2016-01-01", "2016-01-31", "2016-01-01", "2016-01-31").first()
+    assert (got.train_rows, got.test_rows, got.auc) == (200, 200, 0.5)
+    assert seen == [(2 * models.MAX_BINS, 200)]  # departed or not, each in equal shares
+
+
 def test_stay_model_holds_out(spark, sf001):
     pred = models.stay_length_model(spark, sf001)
     row = pred.agg(F.count(F.lit(1)).alias("n"), F.min("predicted_stay_days").alias("lo"),
