@@ -348,6 +348,18 @@ def test_departure_model_groups_equal_records(spark, monkeypatch):
     assert seen == [(2 * models.MAX_BINS, 200)]  # departed or not, each in equal shares
 
 
+def test_stay_model_groups_equal_records(spark, monkeypatch):
+    seen = trained_rows(monkeypatch)
+    records = same_features(spark, [None, 5, 9, 40] * 50)
+    predicted, rmse = models.stay_model(records)
+    held = {r[0] for r in records.selectExpr("cicid", "pmod(xxhash64(11, cicid), 1000000) AS h").filter("h < 200000").collect()}
+    stays = [(r.cicid in held, r.depdate - r.arrdate) for r in records.filter("depdate IS NOT NULL").collect()]
+    mean = np.mean([d for h, d in stays if not h])
+    assert seen == [(models.MAX_BINS, sum(not h for h, _ in stays))]
+    assert {round(r.predicted_stay_days, 6) for r in predicted.collect()} == {round(mean, 6)}
+    assert rmse == pytest.approx(np.sqrt(np.mean([(d - mean) ** 2 for h, d in stays if h])))
+
+
 def test_stay_model_holds_out(spark, sf001):
     pred = models.stay_length_model(spark, sf001)
     row = pred.agg(F.count(F.lit(1)).alias("n"), F.min("predicted_stay_days").alias("lo"),
