monthly_file_drift: sort each range of values in a task of its own size

Symptom: With many arrivals the query spilled while it compared the files' values, since one task got all values of a column and file.
Evidence: On 9.8 million arrivals (3 executors of 2 cores, 1800 MB heap, 21 shuffle partitions) the last stage spilled 67 MB to disk (1024 MB in memory) and one task held 758 MB; the query shuffled 988 MB.
Fix: File totals now join the ranges' small sums instead of every value, equal values are no longer grouped a second time before they are sorted, and the number of sorting tasks follows the number of values.
Effect: at 1 GB of input CPU 2791 -> 1387 s, shuffle 2.53 -> 1.47 GB, spill 3.35 -> 0.79 GB, read 0.69 -> 0.69 GB, longest task 50 -> 35 s, peak JVM execution memory of a task 1275 -> 940 MB; at 6 GB of input CPU 12451 -> 9240 s, shuffle 14.01 -> 7.37 GB, spill 22.78 -> 8.96 GB, read 4.10 -> 4.10 GB, longest task 64 -> 76 s, peak JVM execution memory of a task 1838 -> 973 MB; with hot keys, at 1 GB of input CPU 2423 -> 1695 s, shuffle 2.55 -> 1.47 GB, spill 3.29 -> 0.79 GB, read 0.69 -> 0.69 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 1275 -> 940 MB.

@@ -18,7 +18,7 @@ from starhouse.sources.workspace import shared_root, work_folder
 FILE = ("report_year", "report_month")
 DISTINCT_BITS = 15  # 2**15 registers: distinct counts are off by 0.6 % (one deviation)
 RANK_ITEMS = 1000  # ranks in a quantile sketch are off by less than 0.5 %
-SORTED_VALUES = 1_000_000  # distinct values that one task puts in order
+SORTED_VALUES = 250_000  # values that one task puts in order, about
 
 
 def file_columns() -> list[Column]:
@@ -119,7 +119,7 @@ def file_drift(arrivals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     ).dropna(subset=list(FILE))
     shared_root(arrivals.sparkSession)
-    counts = counts.checkpoint()  # read four times below
+    counts = counts.checkpoint()  # read several times below
 
     # Each file stands once as the new one and once as the one before the next.
     in_time = Window.orderBy(*FILE)  # over files, not rows
@@ -130,39 +130,54 @@ def file_drift(arrivals: DataFrame) -> DataFrame:
         F.struct(F.when(F.col("place") > 1, F.struct(*FILE)).alias("file"), F.lit(True).alias("new")),
         F.struct(F.col("later").alias("file"), F.lit(False).alias("new")),
     ))).filter("file IS NOT NULL")
-    sides = counts.join(F.broadcast(pairs), list(FILE)).select(
-        "file", "column_name", "number", "text", F.when(F.col("new"), F.col("n")).otherwise(0).alias("new"),
-        F.when(~F.col("new"), F.col("n")).otherwise(0).alias("old"),
-    )
+
+    def sides(counted: DataFrame, *amounts: str) -> DataFrame:
+        """The rows of each file as ``new`` and as ``old`` amounts of the comparisons it is part of."""
+        others = [c for c in counted.columns if c not in (*FILE, *amounts)]
+        return counted.join(F.broadcast(pairs), list(FILE)).select("file", *others, *[
+            F.when(F.col("new") == new, F.col(c)).otherwise(0).alias(f"{side}_{c}")
+            for side, new in (("new", True), ("old", False)) for c in amounts
+        ])
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
     value = F.col("number").isNotNull() | F.col("text").isNotNull()
-    totals = sides.groupBy("file", "column_name").agg(*[
-        F.sum(F.when(test, F.col(c)).otherwise(0)).alias(name)
-        for c in ("new", "old") for test, name in ((value, f"{c}_values"), (~value, f"{c}_missing"))
+    sizes = counts.groupBy(*FILE, "column_name").agg(*[
+        F.sum(F.when(test, F.col("n")).otherwise(0)).alias(name) for test, name in ((value, "values"), (~value, "missing"))
     ])
-    both = sides.filter(value).groupBy("file", "column_name", "number", "text").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    totals = summed(sides(sizes, "values", "missing"), "file", "column_name")
 
-    def share(c: str) -> Column:
-        return F.try_divide(F.col(c), F.col(f"{c}_values"))
+    def difference() -> Column:
+        return F.abs(F.try_divide("new_n", "new_values") - F.try_divide("old_n", "old_values"))
 
     parts = max(1, math.ceil(counts.count() / SORTED_VALUES))
     cuts = counts.filter("number IS NOT NULL").groupBy("column_name").agg(
         F.percentile_approx("number", [i / parts for i in range(1, parts)] or [0.5], 10 * parts + 1000).alias("cuts")
     )
-    ranged = both.filter("number IS NOT NULL").join(F.broadcast(cuts), "column_name").withColumn(
-        "part", places_below(F.col("cuts"), F.col("number"), parts)
+    ranged = counts.filter("number IS NOT NULL").join(F.broadcast(cuts), "column_name").select(
+        *FILE, "column_name", places_below(F.col("cuts"), F.col("number"), parts).alias("part"), "number", "n"
     )
     by_part = Window.partitionBy("file", "column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = ranged.groupBy("file", "column_name", "part").agg(F.sum("new").alias("new"), F.sum("old").alias("old")).select(
-        "file", "column_name", "part", *[F.coalesce(F.sum(c).over(by_part), F.lit(0)).alias(f"{c}_before") for c in ("new", "old")]
-    )
-    inside = Window.partitionBy("file", "column_name", "part").orderBy("number")
-    summed = ranged.select("file", "column_name", "part", *[F.sum(c).over(inside).alias(c) for c in ("new", "old")])
+    part_sizes = summed(ranged.drop("number"), *FILE, "column_name", "part")
+    before = summed(sides(part_sizes, "n"), "file", "column_name", "part").select(
+        "file", "column_name", "part", *[F.coalesce(F.sum(f"{c}_n").over(by_part), F.lit(0)).alias(f"{c}_before") for c in ("new", "old")]
+    ).join(totals, ["file", "column_name"])
+    # Each value is part of two comparisons. The number of tasks follows from that, so that what
+    # one of them sorts stays the same size; few values are dealt as the session sees fit.
+    tasks = [2 * parts] if 2 * parts > arrivals.sparkSession.sparkContext.defaultParallelism else []
+    dealt = sides(ranged, "n").repartition(*tasks, "file", "column_name", "part")
+    # Equal values of both files count together, as the sums run up to a value and not to a row.
+    inside = Window.partitionBy("file", "column_name", "part").orderBy("number").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     numbers = (
-        summed.join(before, ["file", "column_name", "part"]).withColumns({c: F.col(c) + F.col(f"{c}_before") for c in ("new", "old")})
-        .join(totals, ["file", "column_name"]).groupBy("file", "column_name").agg(F.max(F.abs(share("new") - share("old"))).alias("distance"))
+        dealt.select("file", "column_name", "part", *[F.sum(c).over(inside).alias(c) for c in ("new_n", "old_n")])
+        .join(before, ["file", "column_name", "part"])
+        .withColumns({f"{c}_n": F.col(f"{c}_n") + F.col(f"{c}_before") for c in ("new", "old")})
+        .groupBy("file", "column_name").agg(F.max(difference()).alias("distance"))
     )
-    texts = both.filter("text IS NOT NULL").join(totals, ["file", "column_name"]).groupBy("file", "column_name").agg(
-        (F.sum(F.abs(share("new") - share("old"))) / 2).alias("distance")
+    texts = (
+        summed(sides(counts.filter("text IS NOT NULL").drop("number"), "n"), "file", "column_name", "text")
+        .join(totals, ["file", "column_name"]).groupBy("file", "column_name").agg((F.sum(difference()) / 2).alias("distance"))
     )
 
     def missing(c: str) -> Column:

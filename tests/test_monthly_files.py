@@ -1,5 +1,7 @@
 """Running profiles and drift of monthly files against plain calculations."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -75,6 +77,23 @@ def test_drift_of_one_file_or_none(spark, odd):
     assert monthly_files.file_drift(arrivals.limit(0)).count() == 0
 
 
+def test_drift_of_ties_and_missing_values(spark):
+    rows = [
+        (1.0, 1.0, "a"), (1.0, 1.0, "a"), (1.0, 2.0, "b"), (1.0, float("nan"), None),
+        (2.0, 1.0, "b"), (2.0, 2.0, "b"), (2.0, 2.0, None), (2.0, 2.0, None), (None, 9.0, "c"),
+    ]
+    arrivals = spark.createDataFrame([(2016.0, *r) for r in rows], "i94yr double, i94mon double, x double, t string")
+    got = {r.column_name: (r.report_month, r.missing_change, r.distance) for r in monthly_files.file_drift(arrivals).collect()}
+    assert got == {"x": (2, -0.25, pytest.approx(2 / 3 - 1 / 4)), "t": (2, 0.25, pytest.approx(2 / 3))}
+
+
+def test_sorting_tasks_follow_the_values(spark, odd, raw, monkeypatch):
+    monkeypatch.setattr(monthly_files, "SORTED_VALUES", 2000)
+    plan = monthly_files.monthly_file_drift(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(file#\d+, column_name#\d+, part#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert tasks and min(tasks) >= 2 * raw.cicid.nunique() / 2000
+
+
 def test_ranges_are_found_by_halving(spark):
     cuts = [-2.0, 0.0, 0.0, 1.5, 7.0]
     values = [-3.0, -2.0, -1.0, 0.0, 0.5, 1.5, 6.0, 7.0, 8.0]
