monthly_arrivals_report: count each record at its first row per value

Symptom: With many arrivals the query spilled while it counted distinct records, since each task held its part of the table seven times, once for each section.
Evidence: On 9.8 million arrivals (3 executors of 2 cores, 1800 MB heap, 21 shuffle partitions) the first stage spilled 404 MB to disk (7776 MB in memory) and one task held 654 MB; the query shuffled 620 MB.
Fix: Rows are dealt by record before they are taken apart into sections, about 250,000 to a task, and a record counts at the first row that holds a value. Only these counts are grouped. The arrival dates are read once more to count the rows.
Effect: at 1 GB of input CPU 1315 -> 673 s, shuffle 2.24 -> 1.63 GB, spill 1.47 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 80 -> 9 s, peak JVM execution memory of a task 923 -> 382 MB; at 6 GB of input CPU 7873 -> 2548 s, shuffle 12.93 -> 9.55 GB, spill 8.55 -> 0.00 GB, read 1.40 -> 1.54 GB, longest task 118 -> 10 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 1626 -> 684 s, shuffle 2.24 -> 1.63 GB, spill 1.47 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 94 -> 9 s, peak JVM execution memory of a task 923 -> 382 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import is_missing, iso_week_year, sas_date, whole_number_text
+from starhouse.operators.latest import dealt_by
 from starhouse.plans.warehouse import build_arrival_dates, build_fact
 from starhouse.sources.raw import read_raw
 
@@ -356,27 +357,38 @@ def monthly_arrivals_report(spark: SparkSession, folder: str, countries: int = 2
     ``countries`` and ``ports`` are how many leading ones a month and a country show; ties go
     to the code first in text order. One pass counts all sections; the rankings then see only
     counts, at most one per month, country and port.
+
+    A record counts once for each value it has, at the first row that holds it. All rows of a
+    record are in one task, which sorts them. Nearly every record is distinct, so a task that
+    gathered distinct ones per section would hold its part of the table seven times.
     """
     a = read_raw(spark, folder, "arrivals")
-    country = whole_number_text(F.col("i94res"))
-    no_port = F.lit(None).cast("string")
-    sections = [
-        ("total", F.lit("all"), no_port),
-        ("country", country, no_port),
-        ("visa_type", F.col("visatype"), no_port),
-        ("mode", whole_number_text(F.col("i94mode")), no_port),
-        ("age_group", age_band().cast("string"), no_port),
-        ("state", F.col("i94addr"), no_port),
-        ("country_port", country, F.col("i94port")),
-    ]
-    entries = F.array(*[
-        F.struct(F.lit(s).alias("section"), c.alias("category"), p.alias("port")) for s, c, p in sections
-    ])
+    sections = {
+        "total": [], "country": ["country"], "country_port": ["country", "port"],  # found in one sort
+        "visa_type": ["visa_type"], "mode": ["mode"], "age_group": ["age_group"], "state": ["state"],
+    }
+    rows = a.select(
+        F.trunc(sas_date("arrdate"), "month").alias("arrival_month"), "cicid",
+        whole_number_text(F.col("i94res")).alias("country"), F.col("visatype").alias("visa_type"),
+        whole_number_text(F.col("i94mode")).alias("mode"), age_band().cast("string").alias("age_group"),
+        F.col("i94addr").alias("state"), F.col("i94port").alias("port"),
+    ).filter("arrival_month IS NOT NULL").withColumn("_hash", F.xxhash64("arrival_month", "cicid"))
+
+    def entry(section: str, values: list[str]) -> Column:
+        others = [c for c in ("country", "port", "visa_type") if c not in values]
+        same = Window.partitionBy("_hash", "arrival_month", "cicid", *values).orderBy(*others)
+        return F.struct(
+            F.lit(section).alias("section"), (F.col(values[0]) if values else F.lit("all")).alias("category"),
+            (F.col("port") if "port" in values else F.lit(None).cast("string")).alias("port"),
+            ((F.row_number().over(same) == 1) & F.col("cicid").isNotNull()).alias("first"),
+        )
+
     counts = (
-        a.select(F.trunc(sas_date("arrdate"), "month").alias("arrival_month"), "cicid", F.inline(entries))
-        .filter("arrival_month IS NOT NULL")
+        dealt_by(rows, ["_hash"])
+        .withColumn("entries", F.array(*[entry(*s) for s in sections.items()]))
+        .select("arrival_month", F.inline("entries"))
         .groupBy("arrival_month", "section", "category", "port")
-        .agg(F.count_distinct("cicid").alias("arrivals"))
+        .agg(F.count_if("first").alias("arrivals"))
     )
     by_country = F.col("section").isin("country", "country_port")
     of_country = Window.partitionBy("arrival_month", by_country, "category")
